@@ -32,26 +32,33 @@ def cells_with_centres(cells: DataFrame, chars: int) -> DataFrame:
 def adjacency(cells: DataFrame, chars: int) -> DataFrame:
     """The eight neighbours of every cell: ``cell, direction, neighbour``.
 
-    A neighbour is the cell holding the centre shifted by one cell size; shifts past a pole or the 180
-    meridian clamp to the outermost cell, so an edge cell may be its own neighbour.
+    A neighbour is the cell holding the centre shifted by one cell height and width. Those centres are
+    exact binary fractions, so the shift is the same as moving the cell's axis indexes by one, and a
+    shift past a pole or the 180 meridian clamps to the outermost index (no wrap; an edge cell may be
+    its own neighbour). Working on the integer indexes avoids decoding and re-encoding coordinates.
     """
-    centred = cells_with_centres(cells.select("code", "cell"), chars)
+    bits = 5 * chars
+    lon_bits, lat_bits = G.axis_bits(bits)
     offsets = F.array(
         *[
             F.struct(F.lit(name).alias("direction"), F.lit(dlat).alias("dlat"), F.lit(dlon).alias("dlon"))
             for name, dlat, dlon in G.DIRECTIONS
         ]
     )
-    moved = centred.select("cell", "lat", "lon", "lat_err", "lon_err", F.inline(offsets)).select(
+    indexed = cells.select("code", "cell").withColumns(
+        {
+            "x": G.gather_expr(F.col("code") if bits % 2 else F.shiftright("code", 1), lon_bits),
+            "y": G.gather_expr(F.shiftright("code", 1) if bits % 2 else F.col("code"), max(lat_bits, 1)),
+        }
+    )
+    moved = indexed.select("cell", "x", "y", F.inline(offsets)).select(
         "cell",
         "direction",
-        (F.col("lat") + F.col("dlat") * F.lit(2.0) * F.col("lat_err")).alias("nlat"),
-        (F.col("lon") + F.col("dlon") * F.lit(2.0) * F.col("lon_err")).alias("nlon"),
+        F.least(F.greatest(F.col("x") + F.col("dlon"), F.lit(0)), F.lit((1 << lon_bits) - 1)).cast("long").alias("x"),
+        F.least(F.greatest(F.col("y") + F.col("dlat"), F.lit(0)), F.lit((1 << lat_bits) - 1)).cast("long").alias("y"),
     )
-    spelled = G.with_geohash(moved, "nlat", "nlon", chars, "neighbour")
-    # Every shifted centre is a real point, so the key is never null; saying so keeps joins on it from
-    # inferring a null filter that Catalyst would push down into the encoding chain.
-    return spelled.select("cell", "direction", F.coalesce("neighbour", F.lit("")).alias("neighbour"))
+    keyed = _interleave(moved, bits)
+    return keyed.select("cell", "direction", G.int_to_geohash("code", chars).alias("neighbour"))
 
 
 def neighbourhood_counts(counts: DataFrame, chars: int) -> DataFrame:

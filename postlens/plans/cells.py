@@ -66,7 +66,7 @@ def cell_bounds_int(spark: SparkSession, folder: str) -> DataFrame:
         & (F.col("bits") % 2 == 0)
         & F.col("bits").between(2, 52)
         & (F.col("cell_int") >= 0)
-        & (F.col("cell_int") < F.shiftleft(F.lit(1).cast("long"), F.col("bits")))
+        & F.expr("cell_int < shiftleft(cast(1 as bigint), bits)")
     )
     bounded = G.with_variable_depth_bounds(watched.select("tracked_id", "bits", "cell_int"), "cell_int", "bits")
     return bounded.select("tracked_id", "bits", "cell_int", "min_lat", "min_lon", "max_lat", "max_lon")
