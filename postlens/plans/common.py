@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.sources import tables
 
@@ -13,10 +14,21 @@ def posts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def geo_posts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Each placeable geotagged status once, with ``lat`` and ``lon`` columns.
+    """Each status once (first delivery) whose geotag has both coordinates, not NaN, with ``lat, lon``.
 
-    The geotag filter runs before the de-duplication, so only geotagged deliveries are shuffled
-    (copies of a status agree in every column but their arrival time).
+    Extra ``columns`` of deliveries that cannot be placed are blanked before the de-duplication
+    shuffle: such a status is dropped afterwards anyway, so its text never needs to be exchanged.
     """
-    raw = tables.geotagged(tables.statuses(spark, folder))
-    return tables.declare_located(tables.unique_statuses(raw, "lat", "lon", *columns))
+    raw = tables.statuses(spark, folder)
+    lat, lon = F.col("geo.lat"), F.col("geo.lon")
+    placeable = lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
+    narrowed = raw.select(
+        "status_id",
+        "received_at",
+        lat.alias("lat"),
+        lon.alias("lon"),
+        *[F.when(placeable, F.col(c)).alias(c) for c in columns],
+    )
+    first = tables.unique_statuses(narrowed, "lat", "lon", *columns)
+    located = first.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon"))
+    return tables.declare_located(located)

@@ -19,9 +19,9 @@ AS_OF = dt.datetime(2025, 3, 14, 18, 0, tzinfo=dt.timezone.utc)
 
 def geotagged_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Posts that carry a geotag, whatever its values (no range check)."""
-    raw = tables.statuses(spark, folder).where(F.col("geo").isNotNull())
-    unique = tables.unique_statuses(raw, "created_at", "geo")
-    return unique.select("status_id", "created_at", F.col("geo.lat").alias("lat"), F.col("geo.lon").alias("lon"))
+    unique = tables.unique_statuses(tables.statuses(spark, folder), "created_at", "geo")
+    geo = unique.where(F.col("geo").isNotNull())
+    return geo.select("status_id", "created_at", F.col("geo.lat").alias("lat"), F.col("geo.lon").alias("lon"))
 
 
 def window_buckets(spark: SparkSession, folder: str, seconds: int = 60) -> DataFrame:
@@ -41,10 +41,10 @@ def window_sample(spark: SparkSession, folder: str, seconds: int = 60, k: int =
 
 def _located(spark: SparkSession, folder: str) -> DataFrame:
     """Each status once whose geotag has both coordinates."""
-    raw = tables.statuses(spark, folder).where(F.col("geo.lat").isNotNull() & F.col("geo.lon").isNotNull())
-    unique = tables.unique_statuses(raw, "created_at", "geo")
-    located = unique.select("status_id", "created_at", F.col("geo.lat").alias("lat"), F.col("geo.lon").alias("lon"))
-    return tables.declare_located(located)
+    unique = tables.unique_statuses(tables.statuses(spark, folder), "created_at", "geo")
+    located = unique.where(F.col("geo.lat").isNotNull() & F.col("geo.lon").isNotNull())
+    picked = located.select("status_id", "created_at", F.col("geo.lat").alias("lat"), F.col("geo.lon").alias("lon"))
+    return tables.declare_located(picked)
 
 
 def featured_post(spark: SparkSession, folder: str, seconds: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:

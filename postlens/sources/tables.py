@@ -61,14 +61,6 @@ def tracked_cells(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tracked_cells")
 
 
-def geotagged(df: DataFrame) -> DataFrame:
-    """Posts whose geotag has both coordinates, not NaN: the ones that can be placed in a cell."""
-    lat, lon = F.col("geo.lat"), F.col("geo.lon")
-    return df.where(lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)).withColumns(
-        {"lat": lat, "lon": lon}
-    )
-
-
 def declare_located(df: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Mark already-filtered coordinates as non-null (the values are unchanged).
 

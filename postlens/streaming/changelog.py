@@ -1,0 +1,53 @@
+"""Tables kept current by a streaming aggregation in update mode.
+
+Each micro-batch carries the new values of the keys it changed. They are written to the folder of
+that batch id (overwritten if the batch is retried, so a restart never doubles them), and the table's
+current content is the latest value of every key. Reading it is a ``max_by`` per key; old batches can
+be compacted away by rewriting the current content.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from postlens.streaming.feed import run
+
+
+def batch_writer(table: str, after: Callable[[DataFrame, int], None] | None = None):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        if after is not None:
+            after(batch, batch_id)
+
+    return write
+
+
+def start_changelog(
+    rows: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    after: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
+    """Start an update-mode query whose changed rows are appended to ``table`` per batch."""
+    writer = (
+        rows.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(batch_writer(table, after))
+    )
+    return run(writer, trigger)
+
+
+def current(spark: SparkSession, table: str, keys: list[str], schema) -> DataFrame:
+    """The latest value of every key in a changelog table (empty when nothing was written yet)."""
+    try:
+        log = spark.read.parquet(table)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
