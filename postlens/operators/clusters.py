@@ -1,8 +1,10 @@
 """Connected components of a graph held as DataFrames of nodes and edges.
 
-Min-label propagation: every node starts labelled with itself and repeatedly takes the smallest label
-among itself and its neighbours until no label changes. Each round is a join and a ``groupBy`` over the
-edges; the labels are checkpointed to the shared checkpoint folder every round, so the lineage stays
+Min-label propagation with pointer jumping: every node starts labelled with itself; each round a node
+takes the smallest label among itself and its neighbours, then the label of that label (the label is
+itself a node of the same component), ``jumps`` times. Each jump doubles how far a label travels, so
+a component of diameter d settles in a few rounds instead of d. Each round is a few joins and a
+``groupBy``; labels are checkpointed to the shared checkpoint folder every round, so the lineage stays
 one round long and a lost executor only recomputes the last round.
 """
 
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from postlens.session import scratch_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000, jumps: int = 1) -> DataFrame:
     """``node, label`` where label is the smallest node of the node's component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src, dst`` and is made symmetric here.
@@ -28,13 +30,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         offered = links.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
             F.col("dst").alias("node"), "label"
         )
-        updated = (
-            labels.union(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        )
-        changed = updated.join(labels.select("node", F.col("label").alias("old")), "node").where(
+        jumped = labels.union(offered).groupBy("node").agg(F.min("label").alias("label"))
+        for _ in range(jumps):
+            hop = jumped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+            jumped = jumped.join(hop, "label", "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
+            )
+        jumped = jumped.checkpoint()
+        changed = jumped.join(labels.select("node", F.col("label").alias("old")), "node").where(
             F.col("label") != F.col("old")
         )
-        labels = updated
+        labels = jumped
         if not changed.take(1):
             return labels
     raise RuntimeError(f"labels did not settle within {max_rounds} rounds")

@@ -10,7 +10,7 @@ from postlens.functions.text import distinct_emoji, tokens
 from postlens.operators import cells as C
 from postlens.operators.clusters import connected_components
 from postlens.plans.common import geo_posts
-from postlens.session import scratch_dir
+from postlens.session import scratch_dir, scratch_root
 from postlens.sources import tables
 
 MAP_CHARS = 3
@@ -194,7 +194,10 @@ def hotspot_clusters(spark: SparkSession, folder: str, chars: int = 6, min_posts
     Each hot cell is labelled with the smallest cell string of its group, with the group's size and posts.
     """
     counted = C.cell_counts(geo_posts(spark, folder), chars)
-    hot = counted.where(F.col("posts") >= min_posts).select("code", "cell", "posts")
+    # The hot cells feed the links, the nodes and the final join: compute them once. They are one row
+    # per busy cell, so the checkpoint is small.
+    scratch_root(spark)
+    hot = counted.where(F.col("posts") >= min_posts).select("code", "cell", "posts").checkpoint()
     adj = C.adjacency(hot, chars)
     links = adj.join(hot.select(F.col("cell").alias("neighbour")), "neighbour").where(F.col("cell") != F.col("neighbour"))
     edges = links.select(F.col("cell").alias("src"), F.col("neighbour").alias("dst"))

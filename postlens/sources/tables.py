@@ -43,7 +43,10 @@ def unique_statuses(df: DataFrame, *columns: str) -> DataFrame:
     cols = [c for c in columns if c not in ("status_id", "received_at")]
     keep_received = "received_at" in columns
     first = F.min(F.struct("received_at", *cols)).alias("first")
-    out = df.groupBy("status_id").agg(first)
+    # Shuffle on the key first: the aggregate then needs no further exchange, and its sort-based work
+    # runs in every shuffle partition instead of in the scan tasks (repeats are ~1% of rows, so a
+    # map-side partial aggregate would save almost nothing).
+    out = df.repartition("status_id").groupBy("status_id").agg(first)
     picked = [F.col("first.received_at").alias("received_at")] if keep_received else []
     picked += [F.col(f"first.{c}").alias(c) for c in cols]
     return out.select("status_id", *picked)
