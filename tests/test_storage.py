@@ -24,7 +24,10 @@ def table(spark):
 
 def test_whole_name_match(spark):
     df = table(spark)
-    names = lambda p: {r.dataset for r in datasets.select_datasets(df, p).collect()}
+
+    def names(pattern):
+        return {r.dataset for r in datasets.select_datasets(df, pattern).collect()}
+
     assert names(datasets.ANY_DATASET) == {NAMES[0], NAMES[1], NAMES[3], NAMES[4]}
     assert names(datasets.WINDOW_DATASET) == {NAMES[0], NAMES[4]}
     assert names(r"start2025-03-13T1[45].*_window60000ms\.parquet") == {NAMES[0]}
@@ -48,7 +51,7 @@ def test_folder_layout(spark, workdir):
 
 def test_named_rows_use_write_time(spark):
     row = datasets.word_count_rows(table(spark)).orderBy("word").first()
-    assert row.emitted_at == dt.datetime(2025, 3, 13, 14, 0, 0, 100000, tzinfo=row.emitted_at.tzinfo) or row.emitted_at.year == 2025
+    assert row.emitted_at.replace(tzinfo=None) == dt.datetime(2025, 3, 13, 14, 0, 0, 100000)
     assert row.window_ms == 60000 and row.word == "w0"
 
 
