@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 from postlens.functions.sampling import DEFAULT_SEED, draw_key
+from postlens.functions.time import utc_date
 from postlens.operators import text
 from postlens.plans.common import posts
 from postlens.session import scratch_dir
@@ -48,7 +50,7 @@ def sample_stored_word_counts(spark: SparkSession, folder: str, k: int = 10, see
 
 def _write_by_emitted_date(df: DataFrame, path: str) -> None:
     """Write rows partitioned by the UTC date they were emitted, replacing only the dates written."""
-    dated = df.withColumn("emitted_date", F.to_date("emitted_at"))
+    dated = df.withColumn("emitted_date", utc_date("emitted_at"))
     (
         dated.repartition("emitted_date")
         .write.mode("overwrite")
@@ -93,13 +95,13 @@ def merge_window_counts(spark: SparkSession, counts: DataFrame, target: str, key
     were not recomputed are removed, the rest inserted or updated; other windows are untouched.
     Only the dates the range touches are rewritten, so re-running leaves the same table.
     """
-    fresh = counts.withColumn("window_date", F.to_date("window_start"))
+    fresh = counts.withColumn("window_date", utc_date("window_start"))
     span = counts.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
     if span is None or span["lo"] is None:
         return
     if _exists(spark, target):
         old = spark.read.parquet(target)
-        touched = old.where(F.col("window_date").between(F.to_date(F.lit(span["lo"])), F.to_date(F.lit(span["hi"]))))
+        touched = old.where(F.col("window_date").between(utc_date(F.lit(span["lo"])), utc_date(F.lit(span["hi"]))))
         kept = touched.where(~F.col("window_start").between(F.lit(span["lo"]), F.lit(span["hi"])))
         # The kept rows are read from the partitions about to be replaced, so materialise them first.
         combined = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
