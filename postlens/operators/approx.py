@@ -11,6 +11,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,22 +55,28 @@ def heavy_hitters(words: DataFrame, k: int, capacity: int = 2_000) -> DataFrame:
     Any word occurring more than ``n / (capacity + 1)`` times survives the summaries. The candidates (at
     most ``capacity`` after merging) are recounted exactly against the token table; if the ``k``-th
     count is not above the guarantee bound the result could be incomplete, so the exact count over all
-    words is used instead.
+    words is used instead. The token table is read by several passes, so it is kept for the call, and
+    the ``k`` result rows (a bounded report) are returned as a small local table.
     """
-    summaries = words.select("word").mapInPandas(_misra_gries(capacity), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("word").isNull()).select("count").first()
-    n = int(total["count"]) if total and total["count"] is not None else 0
-    kept = merged.where(F.col("word").isNotNull())
-    order = Window.orderBy(F.desc("count"), F.asc("word"))
-    candidates = kept.withColumn("r", F.row_number().over(order)).where(F.col("r") <= capacity).select("word")
-    # At most ``capacity`` words: a broadcast of proven size.
-    exact = words.join(F.broadcast(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
-    top = exact.orderBy(F.desc("est_count"), F.asc("word")).limit(k)
-    kth = top.agg(F.min("est_count").alias("m"), F.count(F.lit(1)).alias("c")).first()
-    bound = n / (capacity + 1)
-    if kth is None or kth["c"] < k or kth["m"] is None or kth["m"] <= bound:
-        top = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count")).orderBy(
-            F.desc("est_count"), F.asc("word")
-        ).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("est_count"), F.asc("word"))).cast("int"))
+    spark = words.sparkSession
+    words = words.select("word").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        summaries = words.mapInPandas(_misra_gries(capacity), "word string, count long")
+        merged = summaries.groupBy("word").agg(F.sum("count").alias("count")).persist(StorageLevel.MEMORY_AND_DISK)
+        total = merged.where(F.col("word").isNull()).select("count").first()
+        n = int(total["count"]) if total and total["count"] is not None else 0
+        kept = merged.where(F.col("word").isNotNull())
+        order = Window.orderBy(F.desc("count"), F.asc("word"))
+        candidates = kept.withColumn("r", F.row_number().over(order)).where(F.col("r") <= capacity).select("word")
+        # At most ``capacity`` words: a broadcast of proven size.
+        exact = words.join(F.broadcast(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
+        top = exact.orderBy(F.desc("est_count"), F.asc("word")).limit(k).collect()
+        bound = n / (capacity + 1)
+        if len(top) < k or min(r["est_count"] for r in top) <= bound:
+            everything = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
+            top = everything.orderBy(F.desc("est_count"), F.asc("word")).limit(k).collect()
+        merged.unpersist()
+    finally:
+        words.unpersist()
+    rows = [(i + 1, r["word"], int(r["est_count"])) for i, r in enumerate(top)]
+    return spark.createDataFrame(rows, "rank int, word string, est_count long")

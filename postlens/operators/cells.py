@@ -45,12 +45,7 @@ def adjacency(cells: DataFrame, chars: int) -> DataFrame:
             for name, dlat, dlon in G.DIRECTIONS
         ]
     )
-    indexed = cells.select("code", "cell").withColumns(
-        {
-            "x": G.gather_expr(F.col("code") if bits % 2 else F.shiftright("code", 1), lon_bits),
-            "y": G.gather_expr(F.shiftright("code", 1) if bits % 2 else F.col("code"), max(lat_bits, 1)),
-        }
-    )
+    indexed = _axis_indexes(cells.select("code", "cell"), bits)
     moved = indexed.select("cell", "x", "y", F.inline(offsets)).select(
         "cell",
         "direction",
@@ -61,20 +56,50 @@ def adjacency(cells: DataFrame, chars: int) -> DataFrame:
     return keyed.select("cell", "direction", G.int_to_geohash("code", chars).alias("neighbour"))
 
 
+def _axis_indexes(cells: DataFrame, bits: int) -> DataFrame:
+    lon_bits, lat_bits = G.axis_bits(bits)
+    return cells.withColumns(
+        {
+            "x": G.gather_expr(F.col("code") if bits % 2 else F.shiftright("code", 1), lon_bits),
+            "y": G.gather_expr(F.shiftright("code", 1) if bits % 2 else F.col("code"), max(lat_bits, 1)),
+        }
+    )
+
+
+def _shifted(bits: int, dlat: int, dlon: int):
+    """Axis indexes ``(tx, ty)`` one step away (clamped at the edges) from the cell in columns ``x, y``."""
+    lon_bits, lat_bits = G.axis_bits(bits)
+    x = F.least(F.greatest(F.col("x") + F.lit(dlon), F.lit(0)), F.lit((1 << lon_bits) - 1)).cast("long")
+    y = F.least(F.greatest(F.col("y") + F.lit(dlat), F.lit(0)), F.lit((1 << lat_bits) - 1)).cast("long")
+    return F.struct(x.alias("tx"), y.alias("ty"))
+
+
 def neighbourhood_counts(counts: DataFrame, chars: int) -> DataFrame:
     """Per occupied cell: own posts, posts of the distinct cells among itself and its neighbours, and
-    how many of those cells are occupied."""
-    adj = adjacency(counts, chars)
-    members = adj.select("cell", F.col("neighbour").alias("member")).union(
-        counts.select("cell", F.col("cell").alias("member"))
-    ).distinct()
-    joined = members.join(counts.select(F.col("cell").alias("member"), F.col("posts").alias("member_posts")), "member")
-    summed = joined.groupBy("cell").agg(
-        F.sum("member_posts").cast("long").alias("posts"), F.count(F.lit(1)).cast("int").alias("cells")
+    how many of those cells are occupied.
+
+    Between distinct cells the neighbour relation is symmetric (clamping only ever yields the cell
+    itself), so instead of looking up each cell's neighbours, every occupied cell sends its posts to the
+    distinct cells of its own neighbourhood and each target sums what it receives: one shuffle on the
+    target key and no joins. Targets that hold no posts themselves are dropped.
+    """
+    bits = 5 * chars
+    indexed = _axis_indexes(counts.select("code", "posts"), bits)
+    block = [(0, 0)] + [(dlat, dlon) for _, dlat, dlon in G.DIRECTIONS]
+    # Targets are kept as axis-index pairs; only the occupied ones are interleaved back into keys.
+    targets = F.array_distinct(F.array(*[_shifted(bits, dlat, dlon) for dlat, dlon in block]))
+    sent = indexed.select("x", "y", "posts", F.inline(targets))
+    own = (F.col("tx") == F.col("x")) & (F.col("ty") == F.col("y"))
+    received = sent.groupBy("tx", "ty").agg(
+        F.sum(F.when(own, F.col("posts"))).cast("long").alias("own_posts"),
+        F.sum("posts").cast("long").alias("posts"),
+        F.count(F.lit(1)).cast("int").alias("cells"),
     )
-    return counts.select("cell", F.col("posts").alias("own_posts")).join(summed, "cell").select(
-        "cell", "own_posts", "posts", "cells"
+    occupied = received.where(F.col("own_posts").isNotNull()).select(
+        F.col("tx").alias("x"), F.col("ty").alias("y"), "own_posts", "posts", "cells"
     )
+    keyed = _interleave(occupied, bits)
+    return keyed.select(G.int_to_geohash("code", chars).alias("cell"), "own_posts", "posts", "cells")
 
 
 def cover(boxes: DataFrame, bits: int, key: str = "area_id") -> DataFrame:

@@ -127,7 +127,9 @@ def statuses_in_areas(spark: SparkSession, folder: str) -> DataFrame:
         F.col("min_lat").isNotNull() & F.col("min_lon").isNotNull() & F.col("max_lat").isNotNull() & F.col("max_lon").isNotNull()
     )
     inside = C.points_in_boxes(geo_posts(spark, folder), boxes)
-    counts = inside.groupBy("area_id").agg(F.count_distinct("status_id").alias("posts"))
+    # A status lies in one cell and an area's cover lists each cell once, so (area, status) pairs are
+    # already distinct: a plain count needs no second shuffle.
+    counts = inside.groupBy("area_id").agg(F.count(F.lit(1)).alias("posts"))
     return boxes.select("area_id").join(counts, "area_id", "left").select(
         "area_id", F.coalesce("posts", F.lit(0)).cast("long").alias("posts")
     )

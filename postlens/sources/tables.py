@@ -15,19 +15,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan yields fewer partitions than cores.
-
-    Large inputs are many files and already split well; a small single-file table (one row group)
-    would otherwise run all its text work in one task.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def statuses(spark: SparkSession, folder: str) -> DataFrame:
     """The post feed as delivered: one row per delivery, repeated deliveries included."""
     return read_table(spark, folder, "statuses")
