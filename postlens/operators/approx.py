@@ -1,7 +1,9 @@
-"""Approximate counts with bounded memory: HLL distinct counts, KLL-style quantiles and heavy hitters.
+"""Approximate counts with bounded memory: sketch-based distinct counts, quantiles and heavy hitters.
 
-Distinct counts use Spark's HyperLogLog sketches; at small cardinalities a sketch keeps the hashed
-values themselves, so small groups come out exact. Heavy hitters use mergeable Misra-Gries summaries:
+Distinct counts use Spark's Theta sketches: a sketch keeps every hashed value exactly until it holds
+its nominal number of entries (16,384 here), so groups below that are counted exactly, and beyond it
+the estimate's relative standard error is about 0.8%. Sketches are small, mergeable aggregation
+buffers, so partial aggregation sends one sketch per group and task through the shuffle. Heavy hitters use mergeable Misra-Gries summaries:
 each task keeps at most ``capacity`` counters, the summaries are merged, and only the surviving
 candidates are counted exactly in a second pass.
 """
@@ -13,15 +15,20 @@ from typing import Iterator
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
+from pyspark.sql.types import StringType
 from pyspark.sql import functions as F
 
-HLL_LG_K = 14
+SKETCH_LG_ENTRIES = 14
 
 
-def approx_distinct(df: DataFrame, group: list[str], value: str, out: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct ``value`` per group, as a double."""
-    sketch = F.hll_sketch_agg(F.col(value), lg_k)
-    return df.groupBy(*group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
+def approx_distinct(df: DataFrame, group: list[str], value: str, out: str, lg_entries: int = SKETCH_LG_ENTRIES) -> DataFrame:
+    """Estimated distinct ``value`` per group, as a double (exact below ``2 ** lg_entries``)."""
+    item = F.col(value)
+    if isinstance(df.schema[value].dataType, StringType):
+        # Sketches skip empty strings; a fixed one-character prefix keeps values distinct and counts ''.
+        item = F.concat(F.lit(":"), item)
+    sketch = F.theta_sketch_agg(item, lg_entries)
+    return df.groupBy(*group).agg(F.theta_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def approx_quantiles(df: DataFrame, group: list[str], value: str, probabilities: list[float], accuracy: int = 10_000) -> DataFrame:
