@@ -13,6 +13,7 @@ from postlens.operators import text
 from postlens.operators.cells import points_in_boxes
 from postlens.operators.sampling import sample_without_replacement
 from postlens.plans.common import geo_posts, posts
+from postlens.session import scratch_root
 from postlens.sources import datasets, tables
 
 
@@ -93,11 +94,13 @@ def emoji_affinity_reports(
     affinity rows raw, supported and for plain words. Prints the stored schema and each report through
     ``show`` (default: ``DataFrame.show``) and returns the flagship plain-word report.
 
-    The pair totals feed every report, so they are computed once and kept for the run.
+    The pair totals feed every report, so they are computed once and checkpointed to the shared
+    checkpoint folder (one row per distinct pair), which also cuts the lineage the reports share.
     """
     raw = datasets.select_datasets(tables.read_table(spark, folder, "stored_pair_counts"), pattern)
     raw.printSchema()
-    totals = A.pair_totals(datasets.pair_count_rows(raw)).persist()
+    scratch_root(spark)
+    totals = A.pair_totals(datasets.pair_count_rows(raw)).checkpoint()
     scores = A.affinity(totals)
     reports = {
         "top pairs": A.top_pairs(totals),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import model as M
 from postlens.plans.common import posts
-from postlens.session import scratch_dir
+from postlens.session import scratch_dir, scratch_root
 
 
 def emoji_predictor(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
@@ -17,7 +17,9 @@ def emoji_predictor(spark: SparkSession, folder: str, model_path: str | None = N
     model = M.fit(train)
     path = model_path or scratch_dir(spark, "emoji_predictor")
     model.write().overwrite().save(path)
-    predictions = M.predict(model, held).persist()
+    scratch_root(spark)
+    predictions = M.predict(model, held).checkpoint()
     acc, base = M.accuracy(predictions, train)
+    train.unpersist()
     print(f"emoji predictor: held-out accuracy {acc:.4f}, most-frequent-label baseline {base:.4f}; model at {path}")
     return predictions
