@@ -26,13 +26,14 @@ def cell_index_int(spark: SparkSession, folder: str, bits: int = 52, output: str
     """Every geotagged post with its 52-bit integer cell key, written clustered and sorted by the key.
 
     Range partitioning on the key keeps neighbouring cells in the same files, so a later range scan on
-    ``cell_int`` reads few row groups. Returns the written table.
+    ``cell_int`` reads few row groups. Returns the written table. ``output`` must not exist yet; by
+    default a new folder under the checkpoint root is used.
     """
     keyed = G.with_cell_int(geo_posts(spark, folder), "lat", "lon", bits, "cell_int").select(
         "status_id", "lat", "lon", "cell_int"
     )
     path = output or scratch_dir(spark, "cell_index")
-    keyed.repartitionByRange("cell_int").sortWithinPartitions("cell_int").write.mode("overwrite").parquet(path)
+    keyed.repartitionByRange("cell_int").sortWithinPartitions("cell_int").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -141,7 +142,7 @@ def cell_polygons(spark: SparkSession, folder: str, chars: int = MAP_CHARS, outp
     props = F.struct(F.col("cell").alias("cell"), F.col("posts").alias("posts"))
     features = C.polygon_features(counted, props).select("cell", "feature")
     path = output or scratch_dir(spark, "cell_polygons")
-    features.select(F.col("feature").alias("value")).write.mode("overwrite").text(path)
+    features.select(F.col("feature").alias("value")).write.mode("errorifexists").text(path)
     return features
 
 

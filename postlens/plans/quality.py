@@ -18,5 +18,5 @@ def late_status_report(spark: SparkSession, folder: str, output: str | None = No
     """Posts whose first arrival the 60-second windowed stream jobs drop as late, written to a table."""
     late = quality.late_first_arrivals(tables.statuses(spark, folder), 60, 60)
     path = output or scratch_dir(spark, "late_statuses")
-    late.write.mode("overwrite").parquet(path)
+    late.write.mode("errorifexists").parquet(path)
     return late.sparkSession.read.parquet(path)
