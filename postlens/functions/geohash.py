@@ -199,15 +199,20 @@ def with_centre(df: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
-def polygon_feature(min_lat: str, min_lon: str, max_lat: str, max_lon: str, properties: Column) -> Column:
+def polygon_feature(
+    min_lat: str, min_lon: str, max_lat: str, max_lon: str, properties: Column, counter_clockwise: bool = False
+) -> Column:
     """A GeoJSON Feature (as JSON text) with the cell's box as a five-point ring.
 
-    The ring runs SW, NW, NE, SE, SW in ``[lon, lat]`` order, the order the map draws.
+    By default the ring runs SW, NW, NE, SE, SW in ``[lon, lat]`` order (clockwise), the order the map
+    draws; ``counter_clockwise=True`` gives the SW, SE, NE, NW, SW order that RFC 7946 asks of exterior
+    rings.
     """
     def pt(lon: str, lat: str) -> Column:
         return F.array(F.col(lon), F.col(lat))
 
-    ring = F.array(pt(min_lon, min_lat), pt(min_lon, max_lat), pt(max_lon, max_lat), pt(max_lon, min_lat), pt(min_lon, min_lat))
+    corners = [pt(min_lon, min_lat), pt(min_lon, max_lat), pt(max_lon, max_lat), pt(max_lon, min_lat), pt(min_lon, min_lat)]
+    ring = F.array(*(corners[::-1] if counter_clockwise else corners))
     return F.to_json(
         F.struct(
             F.lit("Feature").alias("type"),

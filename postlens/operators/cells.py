@@ -154,9 +154,10 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, chars: int = 5, key: st
     return keyed.join(covered, "code").where(in_box()).drop("code")
 
 
-def polygon_features(cells: DataFrame, properties) -> DataFrame:
+def polygon_features(cells: DataFrame, properties, counter_clockwise: bool = False) -> DataFrame:
     """Add ``feature``: the cell's box as a GeoJSON polygon feature (needs the bounds columns)."""
-    return cells.withColumn("feature", G.polygon_feature("min_lat", "min_lon", "max_lat", "max_lon", properties))
+    feature = G.polygon_feature("min_lat", "min_lon", "max_lat", "max_lon", properties, counter_clockwise)
+    return cells.withColumn("feature", feature)
 
 
 def hierarchy_counts(points: DataFrame, max_chars: int, min_chars: int = 1) -> DataFrame:

@@ -120,3 +120,16 @@ def test_hierarchy_counts_add_up(spark):
         per_level[r.precision] = per_level.get(r.precision, 0) + r.posts
         assert len(r.cell) == r.precision
     assert per_level == {1: 400, 2: 400, 3: 400, 4: 400}
+
+
+def test_polygon_ring_orders(spark):
+    import json
+
+    df = spark.createDataFrame([(50.625, -1.40625, 52.03125, 0.0)], "min_lat double, min_lon double, max_lat double, max_lon double")
+    props = F.struct(F.lit("gcp").alias("cell"))
+    cw = json.loads(C.polygon_features(df, props).first().feature)
+    ccw = json.loads(C.polygon_features(df, props, counter_clockwise=True).first().feature)
+    ring = cw["geometry"]["coordinates"][0]
+    assert ring[0] == ring[-1] == [-1.40625, 50.625] and ring[1] == [-1.40625, 52.03125]
+    assert ccw["geometry"]["coordinates"][0] == ring[::-1]
+    assert cw["type"] == "Feature" and cw["properties"] == {"cell": "gcp"}
