@@ -36,11 +36,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             jumped = jumped.join(hop, "label", "left").select(
                 "node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
             )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.select("node", F.col("label").alias("old")), "node").where(
-            F.col("label") != F.col("old")
-        )
-        labels = jumped
-        if not changed.take(1):
+        # Compare with the previous labels in the same pass, so each round is one job; the check below
+        # then only reads the checkpointed round.
+        compared = jumped.join(labels.select("node", F.col("label").alias("old")), "node").checkpoint()
+        labels = compared.select("node", "label")
+        if not compared.where(F.col("label") != F.col("old")).take(1):
             return labels
     raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
