@@ -154,3 +154,24 @@ def test_emoji_predictor_beats_majority_label(spark, folder, workdir):
     assert {r.predicted for r in predictions.select("predicted").distinct().collect()} <= seen
     assert predictions.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert predictions.count() == held.count()
+
+
+def test_latest_sample_shows_only_the_last_closed_window(spark, workdir):
+    import datetime as dt
+
+    end = dt.datetime(2025, 3, 14, 18, 0, tzinfo=dt.timezone.utc)
+    schema = (
+        "status_id bigint, created_at timestamp, received_at timestamp, user_id bigint, lang string, text string, "
+        "geo struct<lat: double, lon: double>"
+    )
+    rows = [
+        (1, end - dt.timedelta(seconds=5), end, 1, "en", "x", (1.0, 2.0)),
+        (2, end - dt.timedelta(seconds=15), end, 1, "en", "x", (3.0, 4.0)),
+        (3, end - dt.timedelta(seconds=1), end, 1, "en", "x", None),
+    ]
+    spark.createDataFrame(rows, schema).write.parquet(f"{workdir}/statuses.parquet")
+    got = samples.latest_sample(spark, workdir).collect()
+    assert sorted(r.draw for r in got) == list(range(1, 11))
+    assert {(r.id, r.lat, r.lon) for r in got} == {("1", 1.0, 2.0)}
+    empty = samples.latest_sample(spark, workdir, as_of=end + dt.timedelta(seconds=10)).collect()
+    assert empty == []

@@ -84,3 +84,25 @@ def test_backfill_is_idempotent_and_keeps_other_windows(spark, workdir):
     storage.merge_window_counts(spark, fresh, target, ["window_start", "word", "emoji"])
     twice = sorted((r.word, r["count"]) for r in spark.read.parquet(target).collect())
     assert once == twice == [("keep", 5), ("new", 2), ("new", 3)]
+
+
+def test_sample_of_stored_rows_counts_positions(spark, workdir):
+    rows = [(NAMES[0], 1741874400100, 60000, "same", 1)] * 6 + [(NAMES[2], 1741874400100, 60000, "tmp", 1)] * 20
+    rows += [(NAMES[1], 1741874400100, 60000, f"w{i}", i) for i in range(8)]
+    spark.createDataFrame(rows, "dataset string, _1 bigint, _2 bigint, _3 string, _4 bigint").coalesce(1).write.parquet(
+        f"{workdir}/stored_word_counts.parquet"
+    )
+    first = storage.sample_stored_word_counts(spark, workdir, seed=5).collect()
+    again = storage.sample_stored_word_counts(spark, workdir, seed=5).collect()
+    assert len(first) == 10 and sorted(map(tuple, first)) == sorted(map(tuple, again))
+    assert all(r.word != "tmp" for r in first)
+    assert sum(1 for r in first if r.word == "same") <= 6
+
+
+def test_sample_of_stored_rows_fails_without_datasets(spark, workdir):
+    rows = [("x.parquet.tmp", 1, 60000, "a", 1)]
+    spark.createDataFrame(rows, "dataset string, _1 bigint, _2 bigint, _3 string, _4 bigint").write.parquet(
+        f"{workdir}/stored_word_counts.parquet"
+    )
+    with pytest.raises(datasets.NoDatasetsError):
+        storage.sample_stored_word_counts(spark, workdir)
