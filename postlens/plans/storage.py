@@ -12,6 +12,7 @@ from postlens.operators import text
 from postlens.plans.common import posts
 from postlens.session import scratch_dir
 from postlens.sources import datasets, tables
+from postlens.sources.files import path_exists
 
 EARLY_AFTERNOON = r"start2025-03-13T1[45].*_window60000ms\.parquet"
 
@@ -82,12 +83,6 @@ def migrate_stored_pair_counts(spark: SparkSession, folder: str, output: str | N
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def merge_window_counts(spark: SparkSession, counts: DataFrame, target: str, keys: list[str], seconds: int = 60) -> None:
     """Merge recomputed window counts into a table partitioned by ``window_date``.
 
@@ -99,7 +94,7 @@ def merge_window_counts(spark: SparkSession, counts: DataFrame, target: str, key
     span = counts.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
     if span is None or span["lo"] is None:
         return
-    if _exists(spark, target):
+    if path_exists(spark, target):
         old = spark.read.parquet(target)
         touched = old.where(F.col("window_date").between(utc_date(F.lit(span["lo"])), utc_date(F.lit(span["hi"]))))
         kept = touched.where(~F.col("window_start").between(F.lit(span["lo"]), F.lit(span["hi"])))
