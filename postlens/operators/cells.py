@@ -45,7 +45,7 @@ def adjacency(cells: DataFrame, chars: int) -> DataFrame:
             for name, dlat, dlon in G.DIRECTIONS
         ]
     )
-    indexed = _axis_indexes(cells.select("code", "cell"), bits)
+    indexed = axis_indexes(cells.select("code", "cell"), bits)
     moved = indexed.select("cell", "x", "y", F.inline(offsets)).select(
         "cell",
         "direction",
@@ -56,7 +56,8 @@ def adjacency(cells: DataFrame, chars: int) -> DataFrame:
     return keyed.select("cell", "direction", G.int_to_geohash("code", chars).alias("neighbour"))
 
 
-def _axis_indexes(cells: DataFrame, bits: int) -> DataFrame:
+def axis_indexes(cells: DataFrame, bits: int) -> DataFrame:
+    """Add the longitude and latitude indexes ``x, y`` of the cell key in column ``code``."""
     lon_bits, lat_bits = G.axis_bits(bits)
     return cells.withColumns(
         {
@@ -84,7 +85,7 @@ def neighbourhood_counts(counts: DataFrame, chars: int) -> DataFrame:
     target key and no joins. Targets that hold no posts themselves are dropped.
     """
     bits = 5 * chars
-    indexed = _axis_indexes(counts.select("code", "posts"), bits)
+    indexed = axis_indexes(counts.select("code", "posts"), bits)
     block = [(0, 0)] + [(dlat, dlon) for _, dlat, dlon in G.DIRECTIONS]
     # Targets are kept as axis-index pairs; only the occupied ones are interleaved back into keys.
     targets = F.array_distinct(F.array(*[_shifted(bits, dlat, dlon) for dlat, dlon in block]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postlens.functions import geohash as G
 from postlens.functions.text import distinct_emoji, tokens
 from postlens.operators import cells as C
-from postlens.operators.clusters import connected_components
+from postlens.operators.grid_clusters import grid_components
 from postlens.plans.common import geo_posts
 from postlens.session import scratch_dir, scratch_root
 from postlens.sources import tables
@@ -194,18 +194,20 @@ def adaptive_cell_split(spark: SparkSession, folder: str, threshold: int = 200,
 def hotspot_clusters(spark: SparkSession, folder: str, chars: int = 6, min_posts: int = 3) -> DataFrame:
     """Connected groups of busy 6-character cells under neighbour adjacency.
 
-    Each hot cell is labelled with the smallest cell string of its group, with the group's size and posts.
+    Two hot cells are linked when one is among the other's eight neighbours (no wrap at the poles or
+    the 180 meridian). Each hot cell is labelled with the smallest cell string of its group, with the
+    group's size and posts. Groups are found block by block on the grid first, then merged across
+    block borders.
     """
+    bits = 5 * chars
+    lon_bits, lat_bits = G.axis_bits(bits)
     counted = C.cell_counts(geo_posts(spark, folder), chars)
-    # The hot cells feed the links, the nodes and the final join: compute them once. They are one row
-    # per busy cell, so the checkpoint is small.
+    # The hot cells feed the grouping and the final join: compute them once. They are one row per busy
+    # cell, so the checkpoint is small.
     scratch_root(spark)
     hot = counted.where(F.col("posts") >= min_posts).select("code", "cell", "posts").checkpoint()
-    adj = C.adjacency(hot, chars)
-    links = adj.join(hot.select(F.col("cell").alias("neighbour")), "neighbour").where(F.col("cell") != F.col("neighbour"))
-    edges = links.select(F.col("cell").alias("src"), F.col("neighbour").alias("dst"))
-    labels = connected_components(hot.select(F.col("cell").alias("node")), edges)
-    grouped = hot.join(labels.select(F.col("node").alias("cell"), F.col("label").alias("cluster")), "cell")
+    labels = grid_components(C.axis_indexes(hot, bits), lon_bits, lat_bits)
+    grouped = hot.join(labels.withColumnRenamed("label", "cluster"), "cell")
     sizes = grouped.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("cluster_cells"), F.sum("posts").cast("long").alias("cluster_posts")
     )
