@@ -3,9 +3,10 @@
 1. Every text becomes a set of shingle fingerprints. Texts with equal sets are one set from here on.
 2. Shingles get one global order, rare ones first, from counts over the whole corpus. Sets that are similar
    enough must share one of their first few shingles, so an index of these finds every possible partner.
-3. Each index list names its smallest set as pivot, and sets that share a pivot meet in one group. A pair
-   that shares an index list shares its pivot, so none is missed, and a pair with many common shingles
-   meets a few times at most.
+3. Index lists are cut by set length, and parts that hold no possible partners are skipped. What is left
+   of a list names its smallest set as pivot, and sets that share a pivot meet in one group. A pair that
+   shares a list shares its pivot, so none is missed, and a pair with many common shingles meets a few times
+   at most.
 4. In a group, sets are described by how they differ from the pivot. The overlap of two sets follows from
    the pivot's own overlaps and the few shingles in which both differ from it. The group is sorted by size
    and cut into blocks; blocks whose positions rule out the needed overlap are skipped.
@@ -34,6 +35,7 @@ CHUNK = 1 << 14
 #: Sets, and shingles in them, that one task compares with each other.
 PART_SETS, PART_SHINGLES = 1500, 1_500_000
 BLOCK = 256
+CLASS_BIT = 56
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -42,15 +44,18 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Rec
         yield batch, [shingles(hashes.of(spaced_words(t)), size) for t in batch.column("text").to_pylist()]
 
 
-def _key(items: np.ndarray) -> np.int64:
-    return np.uint64((items * np.uint64(0x9FB21C651E98DF25) ^ (items >> np.uint64(29))).sum()).astype(np.int64)
+def _key(items: np.ndarray, percent: int) -> int:
+    """Fingerprint of a set, led by its length class: partners are in the same class or one beside it."""
+    width = 1.001 * max(100 / percent, 1.15)
+    length = min(126, int(np.log(max(1, len(items))) / np.log(width)))
+    return length << CLASS_BIT | int((items * np.uint64(0x9FB21C651E98DF25) ^ (items >> np.uint64(29))).sum()) >> (64 - CLASS_BIT)
 
 
 def _check(items: np.ndarray) -> np.int64:
     return np.bitwise_xor.reduce(items * np.uint64(0xD6E8FEB86659FD93), initial=np.uint64(0)).astype(np.int64)
 
 
-def _describe(docs: DataFrame, size: int) -> DataFrame:
+def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One pass over all texts: ``id, n, a, b`` for each, and the pass's shingle counts in chunks."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +65,7 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
             if sets:
                 counts += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([_key(s) for s in sets], pa.int64()),
+                [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([_key(s, percent) for s in sets], pa.int64()),
                  pa.array([_check(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
                 names=["id", "n", "a", "b", "chunk", "counts"])
         if ids is not None:
@@ -104,7 +109,7 @@ def _index(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> Data
                     ordered = shared.value[(s % np.uint64(COUNTERS)).astype(np.int64)] | (s >> np.uint64(21))
                     most = len(s) + percent * -len(s) // 100 + 1
                     firsts.append(np.partition(ordered, most - 1)[:most])
-                    keys.append(np.full(most, _key(s)))
+                    keys.append(np.full(most, _key(s, percent)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).astype(np.int64)), pa.array(np.concatenate(keys))], names=["shingle", "a"])
 
     return docs.mapInArrow(index, "shingle long, a long")
@@ -166,15 +171,15 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return out
 
 
-def _links(rows: DataFrame, percent: int) -> DataFrame:
+def _links(rows: DataFrame, size: int, percent: int) -> DataFrame:
     """``src, dst`` for sets of one group that hang together, as a star per component."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, ids, sets = None, [], []
 
-        def close() -> pa.RecordBatch | None:
+        def close(kind: pa.DataType) -> Iterator[pa.RecordBatch]:
             if len(sets) < 2:
-                return None
+                return
             if len(sets) == 2:
                 x, y = sets
                 common = len(np.intersect1d(x, y, assume_unique=True)) if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)) else 0
@@ -182,20 +187,21 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
             else:
                 first = linked_groups(sets, percent)
             pairs = [(ids[f], ids[k]) for k, f in enumerate(first) if f != k]
-            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], kind) for k in (0, 1)], names=["src", "dst"]) if pairs else None
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], kind) for k in (0, 1)], names=["src", "dst"])
 
-        for batch in batches:
+        kind = pa.null()
+        for batch, own in _sets(batches, size):
             kind = batch.column("id").type
-            columns = [batch.column(c).to_pylist() for c in ("pivot", "i", "j", "id", "items")]
-            for *key, one, items in zip(*columns):
+            for *key, one, a, items in zip(*[batch.column(c).to_pylist() for c in ("pivot", "i", "j", "id", "a")], own):
                 if key != group:
-                    if (out := close()) is not None:
-                        yield out
+                    yield from close(kind)
                     group, ids, sets = key, [], []
-                ids.append(one)
-                sets.append(np.frombuffer(items, np.uint64))
-        if (out := close()) is not None:
-            yield out
+                # A repeated identifier brings its other texts along.
+                if _key(items, percent) == a:
+                    ids.append(one)
+                    sets.append(items)
+        yield from close(kind)
 
     keys = ["pivot", "i", "j"]
     kind = rows.schema["id"].dataType
@@ -203,6 +209,18 @@ def _links(rows: DataFrame, percent: int) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, schema)
 
 
+def _meetings(index: DataFrame) -> DataFrame:
+    """``a, pivot``: in which groups each set meets its possible partners."""
+    shared = index.groupBy("shingle").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least != most")
+    kept = index.join(shared.select("shingle"), "shingle", "left_semi").distinct().checkpoint()
+    length = F.shiftright("a", CLASS_BIT)
+    # A set waits in the part of its own length class and looks into the next one.
+    parts = kept.select("shingle", "a", F.explode(F.array(length, length + 1)).alias("part"))
+    lists = parts.groupBy("shingle", "part").agg(F.min("a").alias("least"), F.max("a").alias("most"))
+    useful = lists.where((F.col("least") != F.col("most")) & (F.shiftright("most", CLASS_BIT) == F.col("part")))
+    return parts.join(useful, ["shingle", "part"]).select("a", F.xxhash64("least", "part").alias("pivot")).distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -216,12 +234,11 @@ def near_duplicate_groups(
     """
     scratch_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    described = _describe(texts, shingle_words).checkpoint()
+    described = _describe(texts, shingle_words, percent).checkpoint()
     rows = described.where("chunk IS NULL").select("id", "n", "a", "b")
     sets = rows.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("set_id"))
     index = _index(texts, _shingle_counts(described), shingle_words, percent)
-    lists = index.groupBy("shingle").agg(F.min("a").alias("pivot"), F.max("a").alias("other")).where("pivot != other").select("shingle", "pivot")
-    members = index.join(lists, "shingle").select("a", "pivot").distinct().checkpoint()
+    members = _meetings(index).checkpoint()
     # Parts are needed for large groups only.
     load = members.join(sets, "a").groupBy("pivot").agg(
         F.greatest(F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum("n") / PART_SHINGLES)).cast("int").alias("parts")
@@ -231,21 +248,11 @@ def near_duplicate_groups(
     )
     wanted = sets.join(meets, "a").select(F.col("set_id").alias("id"), "a", "meets")
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, own in _sets(batches, shingle_words):
-            # A repeated identifier brings other texts along.
-            same = [_key(s) == a for s, a in zip(own, batch.column("a").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("a"), batch.column("meets"), pa.array([s.tobytes() for s in own])],
-                                             names=["id", "a", "meets", "items"]).filter(pa.array(same, pa.bool_()))
-
-    chosen = texts.join(wanted, "id")
-    schema = T.StructType([*[f for f in chosen.schema if f.name in ("id", "a", "meets")], T.StructField("items", T.BinaryType())])
-    spelled = chosen.select("id", "a", "meets", "text").mapInArrow(spell, schema)
     part = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int")
-    spread = spelled.select("id", "items", "a", F.inline("meets")).select(
-        "id", "items", "pivot", part.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with")
-    ).select("id", "items", "pivot", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
-    edges = _links(spread, percent).distinct().checkpoint()
+    spread = texts.join(wanted, "id").select("id", "text", "a", F.inline("meets")).select(
+        "id", "text", "a", "pivot", part.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with")
+    ).select("id", "text", "a", "pivot", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
+    edges = _links(spread, shingle_words, percent).distinct().checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     labels = connected_components(nodes, edges, jumps=2)
     joined = sets.join(labels, F.col("set_id") == F.col("node"), "left").select("a", "b", "n", F.coalesce("label", "set_id").alias("component"))
