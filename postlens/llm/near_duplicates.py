@@ -2,8 +2,9 @@
 
 1. Every text becomes a set of shingle fingerprints. Texts with equal sets are one set from here on.
 2. Shingles get one global order, rare ones first, from counts over the whole corpus. Sets that are similar
-   enough must share one of their first few shingles, so an index of these finds every possible partner.
-3. Index lists are cut by set length, and parts that hold no possible partners are skipped. What is left
+   enough must share some of their first few shingles, so an index of these finds every possible partner.
+3. Index lists are cut by set length, and parts that hold no possible partners are skipped, as are sets that
+   are left in too few lists: one rare shingle in common is chance, a partner shares several. What is left
    of a list names its smallest set as pivot, and sets that share a pivot meet in one group. A pair that
    shares a list shares its pivot, so none is missed, and a pair with many common shingles meets a few times
    at most.
@@ -36,6 +37,8 @@ CHUNK = 1 << 14
 PART_SETS, PART_SHINGLES = 1500, 1_500_000
 BLOCK = 256
 CLASS_BIT = 56
+#: Index lists that partners share at least, where their sets are large enough.
+SHARED_LISTS = 4
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -63,7 +66,7 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
         for batch, sets in _sets(batches, size):
             ids = batch.column("id")
             if sets:
-                counts += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                counts += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([_key(s, percent) for s in sets], pa.int64()),
                  pa.array([_check(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
@@ -97,22 +100,26 @@ def _shingle_counts(described: DataFrame) -> np.ndarray:
 
 
 def _index(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
-    """``shingle, a``: the first shingles of every set in the global order, as many as a partner must share one of."""
+    """``shingle, a, need``: the first shingles of every set in the global order, and how many a partner shares of them."""
     rank = np.minimum(counts, (1 << 20) - 1).astype(np.uint64) << np.uint64(43)
     shared = docs.sparkSession.sparkContext.broadcast(rank)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in _sets(batches, size):
-            firsts, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            firsts, keys, needs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int8)]
             for s in sets:
                 if len(s):
-                    ordered = shared.value[(s % np.uint64(COUNTERS)).astype(np.int64)] | (s >> np.uint64(21))
-                    most = len(s) + percent * -len(s) // 100 + 1
+                    ordered = shared.value[(s & np.uint64(COUNTERS - 1)).astype(np.int64)] | (s >> np.uint64(21))
+                    common = -(-percent * len(s) // 100)
+                    most = len(s) - common + min(SHARED_LISTS, common)
                     firsts.append(np.partition(ordered, most - 1)[:most])
                     keys.append(np.full(most, _key(s, percent)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).astype(np.int64)), pa.array(np.concatenate(keys))], names=["shingle", "a"])
+                    # The smallest possible partner may itself be too small to share as many.
+                    needs.append(np.full(most, min(SHARED_LISTS, -(-percent * common // 100)), np.int8))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(firsts).astype(np.int64)), pa.array(np.concatenate(keys)), pa.array(np.concatenate(needs))], names=["shingle", "a", "need"])
 
-    return docs.mapInArrow(index, "shingle long, a long")
+    return docs.mapInArrow(index, "shingle long, a long, need byte")
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -209,15 +216,25 @@ def _links(rows: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, schema)
 
 
+def _lists(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Index rows by list and length class, and the classes of each list in which possible partners meet."""
+    length = F.shiftright("a", CLASS_BIT)
+    # A set waits in the part of its own length class and looks into the next one.
+    parts = kept.select("*", F.explode(F.array(length, length + 1)).alias("part"))
+    lists = parts.groupBy("shingle", "part").agg(F.min("a").alias("least"), F.max("a").alias("most"))
+    return parts, lists.where((F.col("least") != F.col("most")) & (F.shiftright("most", CLASS_BIT) == F.col("part")))
+
+
 def _meetings(index: DataFrame) -> DataFrame:
     """``a, pivot``: in which groups each set meets its possible partners."""
     shared = index.groupBy("shingle").agg(F.min("a").alias("least"), F.max("a").alias("most")).where("least != most")
     kept = index.join(shared.select("shingle"), "shingle", "left_semi").distinct().checkpoint()
-    length = F.shiftright("a", CLASS_BIT)
-    # A set waits in the part of its own length class and looks into the next one.
-    parts = kept.select("shingle", "a", F.explode(F.array(length, length + 1)).alias("part"))
-    lists = parts.groupBy("shingle", "part").agg(F.min("a").alias("least"), F.max("a").alias("most"))
-    useful = lists.where((F.col("least") != F.col("most")) & (F.shiftright("most", CLASS_BIT) == F.col("part")))
+    for _ in range(2):
+        parts, useful = _lists(kept)
+        left = parts.join(useful.select("shingle", "part"), ["shingle", "part"]).select("shingle", "a", "need").distinct()
+        enough = left.groupBy("a").agg(F.count("*").alias("n"), F.max("need").alias("least_n")).where("n >= least_n")
+        kept = left.join(enough.select("a"), "a", "left_semi").checkpoint()
+    parts, useful = _lists(kept)
     return parts.join(useful, ["shingle", "part"]).select("a", F.xxhash64("least", "part").alias("pivot")).distinct()
 
 
