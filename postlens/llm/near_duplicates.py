@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlens.llm.counters import chunks, total
 from postlens.llm.words import WordHashes, shingles, spaced_words
 from postlens.operators.clusters import connected_components
 from postlens.session import scratch_root
 
 #: Counters of the corpus-wide shingle counts. More of them tell frequent and rare shingles apart in larger corpora.
 COUNTERS = 1 << 20
-CHUNK = 1 << 14
 #: Sets, and shingles in them, that one task compares with each other.
 PART_SETS, PART_SHINGLES = 1500, 1_500_000
 BLOCK = 256
@@ -72,10 +72,10 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                  pa.array([_check(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
                 names=["id", "n", "a", "b", "chunk", "counts"])
         if ids is not None:
-            parts = counts.astype(np.int64).reshape(-1, CHUNK)
-            none = pa.nulls(len(parts), pa.int64())
+            chunk, part = chunks(counts)
+            none = pa.nulls(len(chunk), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(parts), ids.type), none, none, none, pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts])],
+                [pa.nulls(len(chunk), ids.type), none, none, none, chunk, part],
                 names=["id", "n", "a", "b", "chunk", "counts"])
 
     schema = T.StructType([docs.schema["id"], *[T.StructField(c, T.LongType()) for c in "nab"], T.StructField("chunk", T.IntegerType()), T.StructField("counts", T.BinaryType())])
@@ -83,22 +83,6 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(describe, schema)
 
 
-def _shingle_counts(described: DataFrame) -> np.ndarray:
-    """Counts over the whole corpus, of fixed size whatever the corpus has."""
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, np.int64) for c in table.column("counts").to_pylist())
-        return pa.table({"chunk": table.column("chunk")[:1], "counts": pa.array([total.tobytes()])})
-
-    # Two steps, so that no task adds up what all tasks of a large corpus have counted.
-    parts = described.where("chunk IS NOT NULL").select("chunk", "counts", F.pmod(F.spark_partition_id(), F.lit(256)).alias("part"))
-    schema = "chunk int, counts binary"
-    total = np.zeros(COUNTERS, np.int64)
-    for row in parts.groupBy("chunk", "part").applyInArrow(add, schema).groupBy("chunk").applyInArrow(add, schema).toLocalIterator():
-        total[row.chunk * CHUNK : (row.chunk + 1) * CHUNK] = np.frombuffer(row.counts, np.int64)
-    return total
-
-
 def _index(docs: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
     """``shingle, a, need``: the first shingles of every set in the global order, and how many a partner shares of them."""
     rank = np.minimum(counts, (1 << 20) - 1).astype(np.uint64) << np.uint64(43)
@@ -254,7 +238,8 @@ def near_duplicate_groups(
     described = _describe(texts, shingle_words, percent).checkpoint()
     rows = described.where("chunk IS NULL").select("id", "n", "a", "b")
     sets = rows.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("set_id"))
-    index = _index(texts, _shingle_counts(described), shingle_words, percent)
+    counts = total(described.where("chunk IS NOT NULL"), COUNTERS)
+    index = _index(texts, counts, shingle_words, percent)
     members = _meetings(index).checkpoint()
     # Parts are needed for large groups only.
     load = members.join(sets, "a").groupBy("pivot").agg(

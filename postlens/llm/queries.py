@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import decontamination, exact_dedup, mixing, near_duplicates, quality, toxicity
+from postlens.llm import decontamination, exact_dedup, html_text, lm_scoring, mixing, near_duplicates, personal_data, quality, repeated_text, toxicity
 from postlens.llm.labelled import in_fold
 from postlens.sources.tables import read_table
 
@@ -51,3 +51,34 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", covered.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         decontamination.items_digest(F.col("items")).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = html_text.extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of personal identifiers in every document, and all spans as ``kind:start:end``."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS[:4]]
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much closer each document is to the documents labelled as good than to all of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
+    return lm_scoring.cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"))
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every string of 200 bytes that occurs twice goes, and a digest of the rest."""
+    cleaned = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return cleaned.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )

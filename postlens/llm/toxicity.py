@@ -135,7 +135,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> C
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_per_class: int = 1000
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_per_class: int = 1500
 ) -> ToxicityModel:
     """Fit on at most ``most_per_class`` labelled texts of each class. Without both classes every score is low."""
     sample = training_sample(docs, labels, id_col, text_col, label_col, most_per_class)
