@@ -63,7 +63,8 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of personal identifiers in every document, and all spans as ``kind:start:end``."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS[:4]]
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [of_kind(kind) for kind in personal_data.KINDS[:4]]
     base = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 

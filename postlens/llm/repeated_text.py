@@ -18,15 +18,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postlens.llm.suffix_array import suffix_array
 from postlens.llm.words import mix
 from postlens.session import scratch_root
 
-GRAM, PIECE = 32, 16
+GRAM, PIECE = 32, 64
 #: Bytes whose suffixes are sorted together, unless one group alone has more.
 SORTED_BYTES = 1 << 17
 PLACE_BITS = 27
@@ -79,16 +78,24 @@ def _stretches(texts: DataFrame, length: int) -> DataFrame:
                 prints += [_digest(data[first : last + length]) for first, last in zip(found[2].tolist(), found[3].tolist())]
             own = pa.array(np.concatenate([np.zeros(0, int), *rows]))
             gram, anchor, first, last = (np.concatenate(c) for c in columns)
+            # Places travel as one number: this is by far the largest table that is shuffled.
+            places = anchor << 32 | (anchor - first) << 16 | (last - first)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(own), batch.column("digest").take(own), pa.array(gram), pa.array(prints, pa.int64()),
-                 *[pa.array(v.astype(np.int32)) for v in (anchor, first, last)]], names=["id", "digest", "gram", "stretch", "anchor", "first", "last"])
+                [batch.column("key").take(own), pa.array(gram), pa.array(prints, pa.int64()), pa.array(places)], names=["key", "gram", "stretch", "places"])
 
-    fields = [texts.schema["id"], T.StructField("digest", T.LongType()), T.StructField("gram", T.LongType()), T.StructField("stretch", T.LongType())]
-    return texts.mapInArrow(find, T.StructType([*fields, *[T.StructField(c, T.IntegerType()) for c in ("anchor", "first", "last")]]))
+    return texts.select("key", "text").mapInArrow(find, "key long, gram long, stretch long, places long")
+
+
+def _places(column: str = "places") -> list[Column]:
+    anchor = F.shiftright(column, 32)
+    first = anchor - F.shiftright(column, 16).bitwiseAND(0xFFFF)
+    return [anchor.cast("int").alias("anchor"), first.cast("int").alias("first"), (first + F.col(column).bitwiseAND(0xFFFF)).cast("int").alias("last")]
 
 
 def _pieces(rows: DataFrame, length: int) -> DataFrame:
-    """Cut stretches into pieces of up to 16 windows, and key each by the bytes that all its windows share."""
+    """Cut stretches into pieces of up to 64 windows, and key each by the bytes that all its windows share."""
+
+    size = min(PIECE, length // 3)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,10 +104,10 @@ def _pieces(rows: DataFrame, length: int) -> DataFrame:
                 data = as_bytes(text)
                 for w in wanted:
                     # Pieces are counted from the anchor, so that equal windows fall into equal pieces.
-                    for piece in range((w["anchor"] - w["last"]) // PIECE, (w["anchor"] - w["first"]) // PIECE + 1):
-                        right = w["anchor"] - piece * PIECE
-                        start, end = max(w["first"], right - PIECE + 1), min(w["last"], right)
-                        core = data[right : right - PIECE + 1 + length]
+                    for piece in range((w["anchor"] - w["last"]) // size, (w["anchor"] - w["first"]) // size + 1):
+                        right = w["anchor"] - piece * size
+                        start, end = max(w["first"], right - size + 1), min(w["last"], right)
+                        core = data[right : right - size + 1 + length]
                         out.append((_digest(core), w["gram"], w["stretch"], start - w["first"], data[start : end + length]))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], kind) for k, kind in enumerate(
                 (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names=["core", "gram", "stretch", "offset", "bytes"])
@@ -129,22 +136,27 @@ def _settle(pieces: DataFrame, length: int) -> DataFrame:
     """``gram, stretch, starts``: repeated windows of the stretches that differ from others of their anchor."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        core, group, ready, size = None, {}, [], 0
+        core, group, ready, size, out = None, {}, [], 0, []
 
-        def answer() -> pa.RecordBatch:
-            found = repeated_starts([data for data, _ in ready], length) if ready else []
-            rows = [(*of, [offset + s for s in starts]) for (_, owners), starts in zip(ready, found) if starts for *of, offset in owners]
+        def flush() -> pa.RecordBatch:
+            rows, out[:] = [*out], []
             return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
                 (pa.int64(), pa.int64(), pa.list_(pa.int32())))], names=["gram", "stretch", "starts"])
 
+        def settle_ready() -> None:
+            for (_, owners), starts in zip(ready, repeated_starts([data for data, _ in ready], length) if ready else []):
+                if starts and len(owners) == 1:
+                    out.append((*owners[0][:2], [owners[0][2] + s for s in starts]))
+            ready.clear()
+
         def close() -> int:
-            # One piece alone repeats nothing. A piece found in several stretches is one string, twice.
-            if len(group) < 2 and all(len(owners) < 2 for owners in group.values()):
-                return 0
+            # A piece that several stretches have is repeated as a whole, and still has to meet the others.
             for data, owners in group.items():
-                ready.append((data, owners))
                 if len(owners) > 1:
-                    ready.append((data, []))
+                    out.extend((gram, stretch, list(range(offset, offset + len(data) - length + 1))) for gram, stretch, offset in owners)
+            if len(group) < 2:
+                return 0
+            ready.extend(group.items())
             return sum(map(len, group))
 
         for batch in batches:
@@ -153,11 +165,13 @@ def _settle(pieces: DataFrame, length: int) -> DataFrame:
                     size += close()
                     core, group = key, {}
                     if size >= SORTED_BYTES:
-                        yield answer()
-                        ready, size = [], 0
+                        settle_ready()
+                        size = 0
                 group.setdefault(data, []).append((gram, stretch, offset))
+            yield flush()
         close()
-        yield answer()
+        settle_ready()
+        yield flush()
 
     return pieces.repartition("core").sortWithinPartitions("core").mapInArrow(settle, "gram long, stretch long, starts array<int>")
 
@@ -171,23 +185,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``length`` stay whole. Repeated rows are repeated texts, also under one identifier.
     """
     scratch_root(docs.sparkSession)
-    text = F.coalesce(text_col, F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).select("id", F.xxhash64("text").alias("digest"), "text")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).select("id", F.xxhash64("id", "text").alias("key"), "text")
     stretches = _stretches(texts, length)
     grams = stretches.groupBy("gram").agg(F.min("stretch").alias("least"), F.max("stretch").alias("most"), F.count("*").alias("n"))
     again = grams.where("n > 1").select("gram", (F.col("least") != F.col("most")).alias("differ"))
     shared = stretches.join(again, "gram").checkpoint()
-    one = F.min(F.struct("id", "digest", "anchor", "first", "last")).alias("one")
+    one = F.min(F.struct("key", "places")).alias("one")
     distinct = shared.groupBy("gram", "stretch").agg(one, F.count("*").alias("n"), F.first("differ").alias("differ")).checkpoint()
-    wanted = distinct.where("differ").select("gram", "stretch", "one.*").groupBy("id", "digest").agg(
-        F.collect_list(F.struct("gram", "stretch", "anchor", "first", "last")).alias("wanted"))
-    # Rows that repeat an identifier and a text hold the same bytes; one of them will do.
-    sources = texts.join(wanted, ["id", "digest"]).select("text", "wanted")
+    wanted = distinct.where("differ").select("gram", "stretch", "one.*").groupBy("key").agg(
+        F.collect_list(F.struct("gram", "stretch", *_places())).alias("wanted"))
+    sources = texts.join(wanted, "key").select("text", "wanted")
     settled = _settle(_pieces(sources, length), length).groupBy("gram", "stretch").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
     whole = distinct.where("n > 1").select("gram", "stretch", F.lit(None).cast("array<int>").alias("starts"))
     partly = settled.join(whole, ["gram", "stretch"], "left_anti")
-    ranges = shared.join(whole.unionByName(partly), ["gram", "stretch"]).groupBy("id", "digest").agg(
-        F.collect_list(F.struct("first", "last", "starts")).alias("ranges")).withColumnsRenamed({"id": "own_id", "digest": "own_digest"})
+    ranges = shared.join(whole.unionByName(partly), ["gram", "stretch"]).groupBy("key").agg(
+        F.collect_list(F.struct(*_places(), "starts")).alias("ranges"))
 
     def remove(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
@@ -208,6 +220,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rows.append((len(data), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(rows, columns=["n_bytes", "spans", "kept"])
 
-    joined = texts.join(ranges, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest")), "left")
+    joined = texts.join(ranges, "key", "left")
     result = F.pandas_udf(remove, "n_bytes long, spans array<struct<start:int,end:int>>, kept binary")("text", "ranges")
     return joined.select("id", result.alias("r")).select(F.col("id").alias(id_col), "r.*")

@@ -103,3 +103,11 @@ def test_classifiers_hold_out(spark, data_dir, label):
 def test_training_without_both_classes():
     assert toxicity.fit(["a b c d"], np.array([0])).bias < 0
     assert 0 <= quality.fit(["a b c d"], np.array([1])).scores([b"x"])[0] <= 1
+
+
+def test_named_queries_run(spark, data_dir):
+    from postlens.llm import queries
+
+    for query, count in ((queries.personal_data_in_documents, "documents"), (queries.page_texts, "pages"), (queries.language_model_scores, "documents")):
+        assert query(spark, f"{data_dir}/sf0.001").count() == spark.read.parquet(f"{data_dir}/sf0.001/{count}.parquet").count()
+        assert query(spark, f"{data_dir}/odd").toPandas().shape[0] > 0
