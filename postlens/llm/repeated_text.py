@@ -122,10 +122,11 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[list[int]]:
     ends = np.cumsum([len(p) for p in pieces])
     owner = np.searchsorted(ends, order, "right")
     order, owner = order[keep := order + length <= ends[owner]], owner[keep]
-    # Equal windows are neighbours now. Comparing a few bytes first leaves few pairs for the full comparison.
-    raw, same = np.frombuffer(data, np.uint8), np.arange(len(order) - 1)
-    for k in [length - 1, 0, length // 2, *range(1, length - 1)]:
-        same = same[raw[order[same] + k] == raw[order[same + 1] + k]]
+    # Equal windows are neighbours now; the last eight bytes tell most others apart.
+    eights = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), 8).copy().view(np.uint64)[:, 0]
+    same = np.arange(len(order) - 1)
+    for k in [length - 8, *range(0, length - 8, 8)]:
+        same = same[eights[order[same] + k] == eights[order[same + 1] + k]]
     found: list[list[int]] = [[] for _ in pieces]
     for k in np.union1d(same, same + 1).tolist():
         found[owner[k]].append(int(order[k] - ends[owner[k]]) + len(pieces[owner[k]]))

@@ -20,13 +20,15 @@ def suffix_array(text: bytes) -> list[int]:
     members: list[list[int]] = [[] for _ in used]
     for place, g in enumerate(group):
         members[g].append(place)
+    alive = [len(places) for places in members]
     # Neighbours in the order of the groups, to insert new ones.
     lower, higher = list(range(-1, len(used) - 1)), [*range(1, len(used)), -1]
     smaller, jump, taken = [-1] * n, list(range(-1, n - 1)), bytearray(n)
     order, current = [], len(used) - 1
     while current >= 0:
-        own = [place for place in members[current] if group[place] == current]
-        members[current] = own
+        own = members[current]
+        if len(own) != alive[current]:
+            own = members[current] = [place for place in own if group[place] == current]
         for place in own:
             taken[place] = 1
         pointers: dict[int, int] = {}
@@ -44,8 +46,14 @@ def suffix_array(text: bytes) -> list[int]:
                 pointers[target] = pointers.get(target, 0) + 1
         moved: dict[tuple[int, int], list[int]] = {}
         for target, count in pointers.items():
-            moved.setdefault((-count, group[target]), []).append(target)
+            # A suffix alone in its group has no one to part from.
+            if alive[old := group[target]] > 1:
+                moved.setdefault((-count, old), []).append(target)
         for (_, old), places in sorted(moved.items()) if len(moved) > 1 else moved.items():
+            if len(places) == alive[old]:
+                continue
+            alive[old] -= len(places)
+            alive.append(len(places))
             new = len(members)
             members.append(places)
             for place in places:
