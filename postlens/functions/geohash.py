@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # Geohash base-32 alphabet: digits and lower-case letters without a, i, l and o.
 BASE32 = "0123456789bcdefghjkmnpqrstuvwxyz"
-VALID_KEY = r"^[0123456789bcdefghjkmnpqrstuvwxyz]{1,12}$"
+VALID_KEY = r"^[0123456789bcdefghjkmnpqrstuvwxyz]{1,12}\z"
 
 LAT_RANGE = (-90.0, 90.0)
 LON_RANGE = (-180.0, 180.0)

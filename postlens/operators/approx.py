@@ -3,17 +3,12 @@
 Distinct counts use Spark's Theta sketches: a sketch keeps every hashed value exactly until it holds
 its nominal number of entries (16,384 here), so groups below that are counted exactly, and beyond it
 the estimate's relative standard error is about 0.8%. Sketches are small, mergeable aggregation
-buffers, so partial aggregation sends one sketch per group and task through the shuffle. Heavy hitters use mergeable Misra-Gries summaries:
-each task keeps at most ``capacity`` counters, the summaries are merged, and only the surviving
-candidates are counted exactly in a second pass.
+buffers, so partial aggregation sends one sketch per group and task through the shuffle. Heavy hitters come
+from a frequent-items sketch that merges the same way.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql.types import StringType
 from pyspark.sql import functions as F
@@ -39,51 +34,13 @@ def approx_quantiles(df: DataFrame, group: list[str], value: str, probabilities:
     )
 
 
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counters = counters.add(batch["word"].value_counts(dropna=True), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"word": counters.index.astype(object), "count": counters.to_numpy(dtype="int64")})
-        yield out
-        yield pd.DataFrame({"word": [None], "count": [total]})
-
-    return summarise
-
-
-def heavy_hitters(words: DataFrame, k: int, capacity: int = 2_000) -> DataFrame:
-    """The ``k`` most frequent words with their counts, from Misra-Gries candidates.
+def heavy_hitters(words: DataFrame, k: int, tracked: int = 100_000) -> DataFrame:
+    """The ``k`` most frequent values of ``word`` with estimated counts, by Spark's frequent-items sketch.
 
-    Any word occurring more than ``n / (capacity + 1)`` times survives the summaries. The candidates (at
-    most ``capacity`` after merging) are recounted exactly against the token table; if the ``k``-th
-    count is not above the guarantee bound the result could be incomplete, so the exact count over all
-    words is used instead. The token table is read by several passes, so it is kept for the call, and
-    the ``k`` result rows (a bounded report) are returned as a small local table.
+    The sketch follows up to ``tracked`` words at a time; a count is exact until more distinct words have
+    come than that, and then off by a small share of all words at most.
     """
-    spark = words.sparkSession
-    words = words.select("word").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        summaries = words.mapInPandas(_misra_gries(capacity), "word string, count long")
-        merged = summaries.groupBy("word").agg(F.sum("count").alias("count")).persist(StorageLevel.MEMORY_AND_DISK)
-        total = merged.where(F.col("word").isNull()).select("count").first()
-        n = int(total["count"]) if total and total["count"] is not None else 0
-        kept = merged.where(F.col("word").isNotNull())
-        order = Window.orderBy(F.desc("count"), F.asc("word"))
-        candidates = kept.withColumn("r", F.row_number().over(order)).where(F.col("r") <= capacity).select("word")
-        # At most ``capacity`` words: a broadcast of proven size.
-        exact = words.join(F.broadcast(candidates), "word").groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
-        top = exact.orderBy(F.desc("est_count"), F.asc("word")).limit(k).collect()
-        bound = n / (capacity + 1)
-        if len(top) < k or min(r["est_count"] for r in top) <= bound:
-            everything = words.groupBy("word").agg(F.count(F.lit(1)).alias("est_count"))
-            top = everything.orderBy(F.desc("est_count"), F.asc("word")).limit(k).collect()
-        merged.unpersist()
-    finally:
-        words.unpersist()
-    rows = [(i + 1, r["word"], int(r["est_count"])) for i, r in enumerate(top)]
-    return spark.createDataFrame(rows, "rank int, word string, est_count long")
+    top = words.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top")).select(F.explode("top").alias("t"))
+    # At most k rows from here on.
+    ranked = top.select(F.col("t.item").alias("word"), F.col("t.count").alias("est_count"))
+    return ranked.select(F.row_number().over(Window.orderBy(F.desc("est_count"), "word")).alias("rank"), "word", "est_count")

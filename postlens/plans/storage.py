@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 from postlens.functions.sampling import DEFAULT_SEED, draw_key
-from postlens.functions.time import utc_date
+from postlens.functions.time import utc_date, window_start
 from postlens.operators import text
 from postlens.plans.common import posts
 from postlens.session import scratch_dir
@@ -49,27 +49,34 @@ def sample_stored_word_counts(spark: SparkSession, folder: str, k: int = 10, see
     return datasets.word_count_rows(picked)
 
 
-def _write_by_emitted_date(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by the UTC date they were emitted, replacing only the dates written."""
-    dated = df.withColumn("emitted_date", utc_date("emitted_at"))
-    (
-        dated.repartition("emitted_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("emitted_date")
-        .parquet(path)
-    )
+def _replace_dates(spark: SparkSession, rows: DataFrame, path: str, date: str) -> None:
+    """Write ``rows`` over the dates they have. Large dates are spread over many tasks and files."""
+    rows.hint("rebalance", date).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date).parquet(path)
+
+
+def _write_datasets(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write datasets partitioned by the UTC date they were emitted; each replaces its earlier version only."""
+    rows = df.withColumn("emitted_date", utc_date("emitted_at"))
+    if path_exists(spark, path):
+        old = spark.read.schema(rows.schema).parquet(path)
+        replaced = rows.select("dataset").distinct()
+        dates = rows.select("emitted_date").distinct()
+        kept = old.join(dates, "emitted_date", "left_semi").join(replaced, "dataset", "left_anti")
+        # Kept rows are read from partitions that are about to be replaced, so they are written down first.
+        scratch_dir(spark, "merge")
+        rows = rows.unionByName(kept).checkpoint()
+    _replace_dates(spark, rows, path, "emitted_date")
 
 
 def migrate_stored_word_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Convert the per-window word-count datasets into one named table partitioned by emitted date.
 
     Only finished window datasets are taken (copies and unfinished folders are left out by name); a
-    re-run replaces the dates it writes instead of adding the rows twice.
+    re-run replaces the datasets it writes instead of adding the rows twice, and leaves others alone.
     """
     raw = datasets.select_datasets(tables.read_table(spark, folder, "stored_word_counts"), datasets.WINDOW_DATASET)
     path = output or scratch_dir(spark, "word_counts_table")
-    _write_by_emitted_date(datasets.word_count_rows(raw), path)
+    _write_datasets(spark, datasets.word_count_rows(raw), path)
     return spark.read.parquet(path).select("dataset", "emitted_at", "window_ms", "word", "count", "emitted_date")
 
 
@@ -77,43 +84,48 @@ def migrate_stored_pair_counts(spark: SparkSession, folder: str, output: str | N
     """Convert the per-window pair-count datasets into one flat named table partitioned by emitted date."""
     raw = datasets.select_datasets(tables.read_table(spark, folder, "stored_pair_counts"), datasets.WINDOW_DATASET)
     path = output or scratch_dir(spark, "pair_counts_table")
-    _write_by_emitted_date(datasets.pair_count_rows(raw), path)
+    _write_datasets(spark, datasets.pair_count_rows(raw), path)
     return spark.read.parquet(path).select(
         "dataset", "emitted_at", "window_ms", "word", "emoji", "count", "emitted_date"
     )
 
 
-def merge_window_counts(spark: SparkSession, counts: DataFrame, target: str, keys: list[str], seconds: int = 60) -> None:
+WINDOW_PAIR_COUNTS = "window_start timestamp, window_ms long, word string, emoji string, count long, window_date date"
+
+
+def merge_window_counts(spark: SparkSession, counts: DataFrame, target: str, low, high) -> None:
     """Merge recomputed window counts into a table partitioned by ``window_date``.
 
-    Every window between the first and last recomputed window is replaced: rows of those windows that
-    were not recomputed are removed, the rest inserted or updated; other windows are untouched.
-    Only the dates the range touches are rewritten, so re-running leaves the same table.
+    Every window from ``low`` to ``high`` (window starts) is replaced: rows that were not recomputed go, the
+    rest are inserted or updated; other windows are untouched. Only the dates of that range are rewritten,
+    those that have no rows left included, so running it again leaves the same table.
     """
-    fresh = counts.withColumn("window_date", utc_date("window_start"))
-    span = counts.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return
+    rows = counts.withColumn("window_date", utc_date("window_start"))
     if path_exists(spark, target):
-        old = spark.read.parquet(target)
-        touched = old.where(F.col("window_date").between(utc_date(F.lit(span["lo"])), utc_date(F.lit(span["hi"]))))
-        kept = touched.where(~F.col("window_start").between(F.lit(span["lo"]), F.lit(span["hi"])))
-        # The kept rows are read from the partitions about to be replaced, so materialise them first.
-        combined = kept.unionByName(fresh.select(*kept.columns)).checkpoint()
-    else:
-        combined = fresh
-    (
-        combined.repartition("window_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("window_date")
-        .parquet(target)
-    )
+        old = spark.read.schema(rows.schema).parquet(target).where(F.col("window_date").between(utc_date(F.lit(low)), utc_date(F.lit(high))))
+        kept = old.where(~F.col("window_start").between(F.lit(low), F.lit(high)))
+        # Kept rows are read from partitions that are about to be replaced, so they are written down first.
+        scratch_dir(spark, "merge")
+        rows = rows.unionByName(kept).checkpoint()
+        emptied = old.select("window_date").distinct().join(rows.select("window_date").distinct(), "window_date", "left_anti")
+        for date in emptied.toLocalIterator():
+            # Overwriting by partition leaves a date alone that gets no rows, so it is named here.
+            rows.where("false").drop("window_date").write.mode("overwrite").parquet(f"{target}/window_date={date[0]}")
+    _replace_dates(spark, rows, target, "window_date")
 
 
 def backfill_pair_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Recompute windowed pair counts from stored posts and merge them into the pair-count table."""
-    counts = text.windowed_pair_counts(posts(spark, folder, "created_at", "text"), 60)
+    """Recompute windowed pair counts in batch from stored posts and merge them into the pair-count table.
+
+    The range is the whole span of the posts, with or without emoji.
+    """
     path = target or scratch_dir(spark, "pair_counts_backfill")
-    merge_window_counts(spark, counts, path, ["window_start", "word", "emoji"])
-    return spark.read.parquet(path).select("window_start", "window_ms", "word", "emoji", "count")
+    stored = tables.statuses(spark, folder)
+    span = stored.agg(F.min("created_at").alias("low"), F.max("created_at").alias("high")).select(
+        window_start("low", 60).alias("low"), window_start("high", 60).alias("high")).first()
+    if span.low is not None:
+        counts = text.windowed_pair_counts(posts(spark, folder, "created_at", "text"), 60)
+        merge_window_counts(spark, counts, path, span.low, span.high)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], WINDOW_PAIR_COUNTS).drop("window_date")
+    return spark.read.schema(WINDOW_PAIR_COUNTS).parquet(path).select("window_start", "window_ms", "word", "emoji", "count")

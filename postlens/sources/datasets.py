@@ -28,7 +28,7 @@ class NoDatasetsError(ValueError):
 
 
 def _full_match(pattern: str) -> str:
-    return f"^(?:{pattern})$"
+    return rf"^(?:{pattern})\z"
 
 
 def select_datasets(df: DataFrame, pattern: str = ANY_DATASET, check: bool = True) -> DataFrame:
@@ -49,9 +49,8 @@ def list_datasets(spark: SparkSession, folder: str, pattern: str = ANY_DATASET)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         raise NoDatasetsError(f"dataset folder {folder!r} does not exist")
-    regex = re.compile(_full_match(pattern))
     found = sorted(
-        st.getPath().toString() for st in fs.listStatus(path) if regex.match(st.getPath().getName())
+        st.getPath().toString() for st in fs.listStatus(path) if re.fullmatch(pattern, st.getPath().getName())
     )
     if not found:
         raise NoDatasetsError(f"no dataset in {folder!r} matches the pattern {pattern!r}")
@@ -64,7 +63,8 @@ def read_dataset_folder(spark: SparkSession, folder: str, pattern: str = ANY_DAT
     schema = schemas.STORED_PAIR_COUNTS if pairs else schemas.STORED_WORD_COUNTS
     df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
     name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+\.parquet[^/]*)/[^/]+$", 1)
-    return df.withColumn("dataset", name).select("dataset", "_1", "_2", "_3", "_4")
+    # File paths come encoded, so that a space is %20; a plus stands for itself.
+    return df.withColumn("dataset", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).select("dataset", "_1", "_2", "_3", "_4")
 
 
 def word_count_rows(df: DataFrame) -> DataFrame:

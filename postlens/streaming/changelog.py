@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postlens.sources.files import path_exists
 from postlens.streaming.feed import run
 
 
@@ -44,10 +45,9 @@ def start_changelog(
 
 def current(spark: SparkSession, table: str, keys: list[str], schema) -> DataFrame:
     """The latest value of every key in a changelog table (empty when nothing was written yet)."""
-    try:
-        log = spark.read.parquet(table)
-    except Exception:
+    if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(table)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -62,6 +62,38 @@ def test_migration_rerun_replaces(spark, data_dir, workdir):
     assert first == again > 0
 
 
+def test_migration_replaces_datasets_not_dates(spark, workdir):
+    schema = "dataset string, _1 bigint, _2 bigint, _3 string, _4 bigint"
+    for k, (name, word) in enumerate([(NAMES[0], "a"), (NAMES[0].replace("T14", "T15"), "b"), (NAMES[0], "c")]):
+        spark.createDataFrame([(name, 1741874400100, 60000, word, 1)], schema).write.parquet(f"{workdir}/{k}/stored_word_counts.parquet")
+        table = storage.migrate_stored_word_counts(spark, f"{workdir}/{k}", f"{workdir}/t")
+    assert sorted(r.word for r in table.collect()) == ["b", "c"]
+
+
+def test_dataset_names_of_a_folder_are_decoded(spark, workdir):
+    name = "start2025-03-13T14:00:00+00:00_window60000ms (copy).parquet"
+    spark.createDataFrame([(1, 60000, "a", 1)], "_1 bigint, _2 bigint, _3 string, _4 bigint").write.parquet(f"{workdir}/{name}")
+    assert datasets.read_dataset_folder(spark, workdir).first()["dataset"] == name
+
+
+def test_backfill_empties_windows_and_dates_without_pairs(spark, workdir):
+    schema = "status_id long, created_at timestamp, received_at timestamp, user_id long, lang string, text string, geo struct<lat: double, lon: double>"
+
+    def backfill(k, *texts):
+        rows = [(i, t, t, 1, "en", text, None) for i, (t, text) in enumerate(texts)]
+        spark.createDataFrame(rows, schema).write.parquet(f"{workdir}/{k}/statuses.parquet")
+        return sorted(r.word for r in storage.backfill_pair_counts(spark, f"{workdir}/{k}", f"{workdir}/t").collect())
+
+    first, second = dt.datetime(2025, 3, 14, 9, tzinfo=dt.timezone.utc), dt.datetime(2025, 3, 15, 9, tzinfo=dt.timezone.utc)
+    assert backfill(0, (first, "plain")) == []
+    assert backfill(1, (first, "a 😄"), (second, "b 😄")) == ["a", "b", "😄", "😄"]
+    assert backfill(2, (second, "no more")) == ["a", "😄"]
+
+
+def span(counts):
+    return counts.selectExpr("min(window_start)", "max(window_start)").first()
+
+
 def test_backfill_is_idempotent_and_keeps_other_windows(spark, workdir):
     target = f"{workdir}/pairs"
     old = spark.createDataFrame(
@@ -71,7 +103,7 @@ def test_backfill_is_idempotent_and_keeps_other_windows(spark, workdir):
         ],
         "window_start timestamp, window_ms bigint, word string, emoji string, count bigint",
     )
-    storage.merge_window_counts(spark, old, target, ["window_start", "word", "emoji"])
+    storage.merge_window_counts(spark, old, target, *span(old))
     fresh = spark.createDataFrame(
         [
             (dt.datetime(2025, 3, 14, 12, 0, tzinfo=dt.timezone.utc), 60000, "new", "😂", 2),
@@ -79,9 +111,9 @@ def test_backfill_is_idempotent_and_keeps_other_windows(spark, workdir):
         ],
         "window_start timestamp, window_ms bigint, word string, emoji string, count bigint",
     )
-    storage.merge_window_counts(spark, fresh, target, ["window_start", "word", "emoji"])
+    storage.merge_window_counts(spark, fresh, target, *span(fresh))
     once = sorted((r.word, r["count"]) for r in spark.read.parquet(target).collect())
-    storage.merge_window_counts(spark, fresh, target, ["window_start", "word", "emoji"])
+    storage.merge_window_counts(spark, fresh, target, *span(fresh))
     twice = sorted((r.word, r["count"]) for r in spark.read.parquet(target).collect())
     assert once == twice == [("keep", 5), ("new", 2), ("new", 3)]
 
