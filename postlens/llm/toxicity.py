@@ -9,6 +9,7 @@ clean words would vanish in an average over the whole text.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -76,7 +77,7 @@ def stretch_means(scores: np.ndarray, stretch: int = STRETCH) -> np.ndarray:
 def fit(texts: list[str], labels: np.ndarray, steps: int = 60, rate: float = 0.1, decay: float = 2e-6, seed: int = 5) -> ToxicityModel:
     """Train on whole texts. Each text answers for its highest stretches, a soft maximum that sharpens."""
     index: dict[str, int] = {}
-    docs = [np.array([index.setdefault(w, len(index)) for w in words_of(t)], int) for t in texts]
+    docs = [np.fromiter((index.setdefault(w, len(index)) for w in words_of(t)), np.int32) for t in texts]
     keep = [k for k, d in enumerate(docs) if len(d) >= STRETCH]
     docs, labels = [docs[k] for k in keep], np.asarray(labels, float)[keep]
     rng = np.random.default_rng(seed)
@@ -84,33 +85,39 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 60, rate: float = 0.1
     softmax, bias = np.full(DIMENSIONS, 0.5, np.float32), np.array([-2.0], np.float32)
     if not docs or len(set(labels)) < 2:
         return ToxicityModel(vectors * 0, softmax, -4.0 if not labels.sum() else 0.0)
-    parts = [subwords(w) for w in index]
-    sizes = np.array([len(p) for p in parts])
-    grams, starts = np.concatenate([np.array(p) for p in parts]), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    # Flat arrays of small numbers: the sample's n-grams are many, and this runs beside Spark's driver.
+    flat, sizes = array("i"), np.zeros(len(index), np.int32)
+    for k, word in enumerate(index):
+        before = len(flat)
+        flat.extend(subwords(word))
+        sizes[k] = len(flat) - before
+    grams, starts = np.frombuffer(flat, np.int32), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    del index
     part_of = np.repeat((1 / sizes).astype(np.float32), sizes)
     words = np.concatenate(docs)
     begins = np.concatenate([[0], np.cumsum([len(d) for d in docs])])
-    of = np.repeat(np.arange(len(docs)), np.diff(begins))
+    of = np.repeat(np.arange(len(docs), dtype=np.int32), np.diff(begins))
     valid = np.arange(len(words)) <= begins[of + 1] - STRETCH
     first = np.arange(len(words)) == begins[of]
-    weight = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (len(labels) - labels.sum()))
+    weight = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (len(labels) - labels.sum())).astype(np.float32)
     adam = Adam({"vectors": vectors, "softmax": softmax, "bias": bias}, rate)
     for step in range(steps):
         # Half of a word's n-grams are hidden in each step, so that every one of them learns to speak for it.
-        shown = part_of * (2 * (rng.random(len(grams), np.float32) < 0.5))
+        shown = part_of * np.float32(2) * (rng.random(len(grams), np.float32) < 0.5)
         score = np.add.reduceat((vectors @ softmax)[grams] * shown, starts)[words]
         total = np.concatenate([[0.0], np.cumsum(score, dtype=np.float64), np.zeros(STRETCH)])
         # Half of the stretches are hidden too: a text with several insults then teaches each of them.
         seen = valid & ((rng.random(len(words), np.float32) < 0.5) | first)
-        stretch = np.where(seen, (total[STRETCH : STRETCH + len(words)] - total[: len(words)]) / STRETCH, -1e9)
-        sharp = 2 + 8 * step / steps
+        stretch = np.where(seen, (total[STRETCH : STRETCH + len(words)] - total[: len(words)]) / STRETCH, -1e9).astype(np.float32)
+        del total
+        sharp = np.float32(2 + 8 * step / steps)
         share = np.exp(sharp * (stretch - np.maximum.reduceat(stretch, begins[:-1])[of]))
         share /= np.add.reduceat(share, begins[:-1])[of]
         pooled = np.add.reduceat(share * stretch, begins[:-1]) + bias[0]
-        error = (1 / (1 + np.exp(-pooled)) - labels) * weight
+        error = ((1 / (1 + np.exp(-pooled)) - labels) * weight).astype(np.float32)
         by_stretch = share * error[of]
-        by_word = sum(np.concatenate([np.zeros(k), by_stretch[: len(words) - k]]) for k in range(STRETCH)) / STRETCH
-        gram_gradient = np.bincount(grams, np.repeat(np.bincount(words, by_word, len(index)), sizes) * shown, BUCKETS).astype(np.float32)
+        by_word = sum(np.concatenate([np.zeros(k, np.float32), by_stretch[: len(words) - k]]) for k in range(STRETCH)) / STRETCH
+        gram_gradient = np.bincount(grams, np.repeat(np.bincount(words, by_word, len(sizes)).astype(np.float32), sizes) * shown, BUCKETS).astype(np.float32)
         adam.step({
             "vectors": gram_gradient[:, None] * softmax + decay * vectors,
             "softmax": gram_gradient @ vectors,
@@ -135,7 +142,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> C
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_per_class: int = 1500
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_per_class: int = 1000
 ) -> ToxicityModel:
     """Fit on at most ``most_per_class`` labelled texts of each class. Without both classes every score is low."""
     sample = training_sample(docs, labels, id_col, text_col, label_col, most_per_class)
