@@ -74,8 +74,12 @@ def stretch_means(scores: np.ndarray, stretch: int = STRETCH) -> np.ndarray:
     return (padded[stretch:] - padded[:-stretch]) / stretch
 
 
-def fit(texts: list[str], labels: np.ndarray, steps: int = 60, rate: float = 0.1, decay: float = 2e-6, seed: int = 5) -> ToxicityModel:
-    """Train on whole texts. Each text answers for its highest stretches, a soft maximum that sharpens."""
+def fit(texts: list[str], labels: np.ndarray, steps: int = 60, rate: float = 0.1, decay: float = 2e-6, seed: int = 5, doubt: float = 0.7) -> ToxicityModel:
+    """Train on whole texts. Each text answers for its highest stretches, a soft maximum that sharpens.
+
+    Labels can be wrong. The less likely the model finds a label, the less its text teaches, by the power ``doubt``;
+    with 0 every label counts in full, and words of mislabelled texts are learnt by heart.
+    """
     index: dict[str, int] = {}
     docs = [np.fromiter((index.setdefault(w, len(index)) for w in words_of(t)), np.int32) for t in texts]
     keep = [k for k, d in enumerate(docs) if len(d) >= STRETCH]
@@ -114,7 +118,8 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 60, rate: float = 0.1
         share = np.exp(sharp * (stretch - np.maximum.reduceat(stretch, begins[:-1])[of]))
         share /= np.add.reduceat(share, begins[:-1])[of]
         pooled = np.add.reduceat(share * stretch, begins[:-1]) + bias[0]
-        error = ((1 / (1 + np.exp(-pooled)) - labels) * weight).astype(np.float32)
+        error = 1 / (1 + np.exp(-pooled)) - labels
+        error = (error * (1 - np.abs(error)) ** doubt * weight).astype(np.float32)
         by_stretch = share * error[of]
         by_word = sum(np.concatenate([np.zeros(k, np.float32), by_stretch[: len(words) - k]]) for k in range(STRETCH)) / STRETCH
         gram_gradient = np.bincount(grams, np.repeat(np.bincount(words, by_word, len(sizes)).astype(np.float32), sizes) * shown, BUCKETS).astype(np.float32)
