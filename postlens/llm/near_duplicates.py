@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlens.llm.counters import chunks, total
-from postlens.llm.words import WordHashes, shingles, spaced_words
+from postlens.llm.words import shingle_sets
 from postlens.operators.clusters import connected_components
-from postlens.session import scratch_root
+from postlens.session import scratch_dir
 
 #: Counters of the corpus-wide shingle counts. More of them tell frequent and rare shingles apart in larger corpora.
 COUNTERS = 1 << 20
@@ -42,9 +42,8 @@ SHARED_LISTS = 4
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    hashes = WordHashes()
     for batch in batches:
-        yield batch, [shingles(hashes.of(spaced_words(t)), size) for t in batch.column("text").to_pylist()]
+        yield batch, list(shingle_sets(batch.column("text").to_pylist(), size))
 
 
 def _key(items: np.ndarray, percent: int) -> int:
@@ -233,14 +232,16 @@ def near_duplicate_groups(
     blank texts have none and stay alone. Rows that repeat an identifier each carry their own text's answer;
     give identifiers that are not null.
     """
-    scratch_root(docs.sparkSession)
+    spark = docs.sparkSession
+    index_path = scratch_dir(spark, "shingle_index")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = _describe(texts, shingle_words, percent).checkpoint()
     rows = described.where("chunk IS NULL").select("id", "n", "a", "b")
     sets = rows.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("set_id"))
     counts = total(described.where("chunk IS NOT NULL"), COUNTERS)
-    index = _index(texts, counts, shingle_words, percent)
-    members = _meetings(index).checkpoint()
+    # Read twice, and the texts need to be cut into shingles only once for it.
+    _index(texts, counts, shingle_words, percent).write.parquet(index_path)
+    members = _meetings(spark.read.parquet(index_path)).checkpoint()
     # Parts are needed for large groups only.
     load = members.join(sets, "a").groupBy("pivot").agg(
         F.greatest(F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum("n") / PART_SHINGLES)).cast("int").alias("parts")
