@@ -8,10 +8,12 @@
    of a list names its smallest set as pivot, and sets that share a pivot meet in one group. A pair that
    shares a list shares its pivot, so none is missed, and a pair with many common shingles meets a few times
    at most.
-4. In a group, sets are described by how they differ from the pivot. The overlap of two sets follows from
+4. Before any text travels, small parity bitmaps of the sets rule out most chance meetings: where two bitmaps
+   differ in more bits than partners may differ in shingles, the sets are no partners.
+5. In a group, sets are described by how they differ from the pivot. The overlap of two sets follows from
    the pivot's own overlaps and the few shingles in which both differ from it. The group is sorted by size
    and cut into blocks; blocks whose positions rule out the needed overlap are skipped.
-5. Groups report which sets hang together, not every pair, and connected components join their reports.
+6. Groups report which sets hang together, not every pair, and connected components join their reports.
 
 A group too large for one task is dealt out as pairs of parts, so every two of its sets still meet.
 """
@@ -19,6 +21,8 @@ A group too large for one task is dealt out as pairs of parts, so every two of i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +61,30 @@ def _check(items: np.ndarray) -> np.int64:
     return np.bitwise_xor.reduce(items * np.uint64(0xD6E8FEB86659FD93), initial=np.uint64(0)).astype(np.int64)
 
 
+def parity_bits(items: np.ndarray) -> bytes:
+    """A bit for each slot that holds an odd number of the set's shingles, with about as many slots as shingles."""
+    slots = max(64, 1 << (len(items) - 1).bit_length())
+    held = np.bincount((items & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((held & 1).astype(np.uint8)).tobytes()
+
+
+def possible_partners(sizes: list[int], bits: list[bytes], percent: int) -> np.ndarray:
+    """Which sets may have a partner among the others. Every shingle that two sets don't share flips one bit at most."""
+    n, width = np.array(sizes), min(map(len, bits)) // 8
+    # Longer bitmaps are folded: slots that fall together add up their parities.
+    grid = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width), axis=0) for b in bits])
+    found = np.zeros(len(n), bool)
+    for k in range(len(n)):
+        if not found[k]:
+            apart = np.bitwise_count(grid ^ grid[k]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (n + n[k])
+            if near.sum() > 1:
+                found |= near
+    return found
+
+
 def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """One pass over all texts: ``id, n, a, b`` for each, and the pass's shingle counts in chunks."""
+    """One pass over all texts: ``id, n, a, b, bits`` for each, and the pass's shingle counts in chunks."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, ids = np.zeros(COUNTERS, np.int64), None
@@ -68,16 +94,17 @@ def _describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 counts += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([_key(s, percent) for s in sets], pa.int64()),
-                 pa.array([_check(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
-                names=["id", "n", "a", "b", "chunk", "counts"])
+                 pa.array([_check(s) for s in sets], pa.int64()), pa.array([parity_bits(s) for s in sets], pa.binary()),
+                 pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
+                names=["id", "n", "a", "b", "bits", "chunk", "counts"])
         if ids is not None:
             chunk, part = chunks(counts)
             none = pa.nulls(len(chunk), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(chunk), ids.type), none, none, none, chunk, part],
-                names=["id", "n", "a", "b", "chunk", "counts"])
+                [pa.nulls(len(chunk), ids.type), none, none, none, pa.nulls(len(chunk), pa.binary()), chunk, part],
+                names=["id", "n", "a", "b", "bits", "chunk", "counts"])
 
-    schema = T.StructType([docs.schema["id"], *[T.StructField(c, T.LongType()) for c in "nab"], T.StructField("chunk", T.IntegerType()), T.StructField("counts", T.BinaryType())])
+    schema = T.StructType([docs.schema["id"], *[T.StructField(c, T.LongType()) for c in "nab"], T.StructField("bits", T.BinaryType()), T.StructField("chunk", T.IntegerType()), T.StructField("counts", T.BinaryType())])
     schema["id"].nullable = True
     return docs.mapInArrow(describe, schema)
 
@@ -221,6 +248,43 @@ def _meetings(index: DataFrame) -> DataFrame:
     return parts.join(useful, ["shingle", "part"]).select("a", F.xxhash64("least", "part").alias("pivot")).distinct()
 
 
+def _parts(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, pivot, parts``: into how many parts each group is dealt. Only large groups need more than one."""
+    load = members.join(sets, "a").groupBy("pivot").agg(
+        F.greatest(F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum("n") / PART_SHINGLES)).cast("int").alias("parts")
+    )
+    return members.join(load.where("parts > 1"), "pivot", "left").select("a", "pivot", F.coalesce("parts", F.lit(1)).alias("parts"))
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Repeat each set for all pairs ``i, j`` of parts that its own part belongs to."""
+    own = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("own")
+    spread = rows.select("*", own, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
+    return spread.select("*", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j")).drop("own", "with", "parts")
+
+
+def _promising(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, pivot`` of those members whose bitmaps leave a partner possible in their group."""
+
+    def batch_of(kept: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([k[c] for k in kept], pa.int64()) for c in (0, 1)], names=["a", "pivot"])
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(*[b.column(c).to_pylist() for c in ("pivot", "i", "j", "a", "n", "bits")]))
+        kept = []
+        for (pivot, *_), group in groupby(rows, itemgetter(0, 1, 2)):
+            _, _, _, a, n, bits = zip(*group)
+            kept += [(one, pivot) for one, possible in zip(a, possible_partners(n, bits, percent)) if possible]
+            if len(kept) >= 10_000:
+                yield batch_of(kept)
+                kept = []
+        yield batch_of(kept)
+
+    keys = ["pivot", "i", "j"]
+    rows = _dealt(_parts(members, sets).join(sets.select("a", "n", "bits"), "a"))
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(promising, "a long, pivot long").distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -236,25 +300,16 @@ def near_duplicate_groups(
     index_path = scratch_dir(spark, "shingle_index")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = _describe(texts, shingle_words, percent).checkpoint()
-    rows = described.where("chunk IS NULL").select("id", "n", "a", "b")
-    sets = rows.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("set_id"))
+    rows = described.where("chunk IS NULL").drop("chunk", "counts")
+    sets = rows.where("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("set_id"), F.first("bits").alias("bits"))
     counts = total(described.where("chunk IS NOT NULL"), COUNTERS)
     # Read twice, and the texts need to be cut into shingles only once for it.
     _index(texts, counts, shingle_words, percent).write.parquet(index_path)
-    members = _meetings(spark.read.parquet(index_path)).checkpoint()
-    # Parts are needed for large groups only.
-    load = members.join(sets, "a").groupBy("pivot").agg(
-        F.greatest(F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum("n") / PART_SHINGLES)).cast("int").alias("parts")
-    )
-    meets = members.join(load.where("parts > 1"), "pivot", "left").groupBy("a").agg(
-        F.collect_list(F.struct("pivot", F.coalesce("parts", F.lit(1)).alias("parts"))).alias("meets")
-    )
+    meetings = _meetings(spark.read.parquet(index_path)).checkpoint()
+    members = _promising(meetings, sets, percent).checkpoint()
+    meets = _parts(members, sets).groupBy("a").agg(F.collect_list(F.struct("pivot", "parts")).alias("meets"))
     wanted = sets.join(meets, "a").select(F.col("set_id").alias("id"), "a", "meets")
-
-    part = F.pmod(F.xxhash64("a"), F.col("parts")).cast("int")
-    spread = texts.join(wanted, "id").select("id", "text", "a", F.inline("meets")).select(
-        "id", "text", "a", "pivot", part.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with")
-    ).select("id", "text", "a", "pivot", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"))
+    spread = _dealt(texts.join(wanted, "id").select("id", "text", "a", F.inline("meets")))
     edges = _links(spread, shingle_words, percent).distinct().checkpoint()
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
     labels = connected_components(nodes, edges, jumps=2)

@@ -171,3 +171,16 @@ def test_empty_tables(spark):
     ):
         assert result.count() == 0
     assert decontamination.benchmark_hits(table(spark, ["x", None]), items).where(F.size("spans") > 0).count() == 0
+
+
+def test_parity_bitmaps_never_rule_out_partners():
+    rng = np.random.default_rng(3)
+    for n in (1, 7, 60, 64, 65, 500, 1030):
+        base = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+        for percent in (80, 90):
+            other = base[: -(-percent * n // 100)]
+            stranger = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+            sets = [base, other, stranger]
+            found = near_duplicates.possible_partners([len(s) for s in sets], [near_duplicates.parity_bits(s) for s in sets], percent)
+            assert found[:2].all()
+            assert n < 60 or not found[2]
