@@ -19,7 +19,7 @@ from postlens.sources import datasets, tables
 
 def stored_pairs(spark: SparkSession, folder: str, pattern: str = datasets.ANY_DATASET) -> DataFrame:
     """Flat stored pair counts of the datasets whose whole name matches ``pattern``, copies included."""
-    raw = datasets.select_datasets(tables.read_table(spark, folder, "stored_pair_counts"), pattern)
+    raw = datasets.stored_pair_counts(spark, folder, pattern)
     return datasets.pair_count_rows(raw)
 
 
@@ -97,7 +97,7 @@ def emoji_affinity_reports(
     The pair totals feed every report, so they are computed once and checkpointed to the shared
     checkpoint folder (one row per distinct pair), which also cuts the lineage the reports share.
     """
-    raw = datasets.select_datasets(tables.read_table(spark, folder, "stored_pair_counts"), pattern)
+    raw = datasets.stored_pair_counts(spark, folder, pattern)
     raw.printSchema()
     scratch_root(spark)
     totals = A.pair_totals(datasets.pair_count_rows(raw)).checkpoint()

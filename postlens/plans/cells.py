@@ -137,13 +137,15 @@ def statuses_in_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cell_polygons(spark: SparkSession, folder: str, chars: int = MAP_CHARS, output: str | None = None) -> DataFrame:
-    """Each occupied 3-character cell as a GeoJSON polygon feature with its post count, written as JSON lines."""
+    """Each occupied 3-character cell as a GeoJSON polygon feature with its post count, written as JSON lines.
+
+    Returns the written features, each with its cell.
+    """
     counted = C.cells_with_bounds(C.cell_counts(geo_posts(spark, folder), chars), chars)
     props = F.struct(F.col("cell").alias("cell"), F.col("posts").alias("posts"))
-    features = C.polygon_features(counted, props).select("cell", "feature")
     path = output or scratch_dir(spark, "cell_polygons")
-    features.select(F.col("feature").alias("value")).write.mode("errorifexists").text(path)
-    return features
+    C.polygon_features(counted, props).select("feature").write.mode("errorifexists").text(path)
+    return spark.read.text(path).select(F.get_json_object("value", "$.properties.cell").alias("cell"), F.col("value").alias("feature"))
 
 
 def cell_word_counts(spark: SparkSession, folder: str, chars: int = MAP_CHARS) -> DataFrame:
@@ -176,7 +178,9 @@ def adaptive_cell_split(spark: SparkSession, folder: str, threshold: int = 200,
     depth limit. Since a parent's count bounds its children's, that is a single pass over the
     per-precision counts instead of a loop.
     """
-    levels = C.hierarchy_counts(geo_posts(spark, folder), max_chars)
+    scratch_root(spark)
+    # Read as children and as parents; one row per occupied cell and precision.
+    levels = C.hierarchy_counts(geo_posts(spark, folder), max_chars).checkpoint()
     parents = levels.select(
         (F.col("precision") + F.lit(1)).alias("precision"),
         F.col("code").alias("parent_code"),

@@ -11,7 +11,6 @@ from postlens.functions import geohash as G
 from postlens.functions.sampling import DEFAULT_SEED
 from postlens.functions.time import window_end, window_start
 from postlens.operators.sampling import draws_per_group
-from postlens.plans.common import posts
 from postlens.sources import tables
 
 AS_OF = dt.datetime(2025, 3, 14, 18, 0, tzinfo=dt.timezone.utc)
@@ -39,9 +38,9 @@ def window_sample(spark: SparkSession, folder: str, seconds: int = 60, k: int =
     return draws_per_group(buckets, ["window_start"], "status_id", [], k, seed)
 
 
-def _located(spark: SparkSession, folder: str) -> DataFrame:
+def _located(deliveries: DataFrame) -> DataFrame:
     """Each status once whose geotag has both coordinates."""
-    unique = tables.unique_statuses(tables.statuses(spark, folder), "created_at", "geo")
+    unique = tables.unique_statuses(deliveries, "created_at", "geo")
     located = unique.where(F.col("geo.lat").isNotNull() & F.col("geo.lon").isNotNull())
     picked = located.select("status_id", "created_at", F.col("geo.lat").alias("lat"), F.col("geo.lon").alias("lon"))
     return tables.declare_located(picked)
@@ -49,7 +48,7 @@ def _located(spark: SparkSession, folder: str) -> DataFrame:
 
 def featured_post(spark: SparkSession, folder: str, seconds: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """One geotagged post chosen uniformly per 10-second window, for the globe to show."""
-    located = _located(spark, folder).withColumn("window_start", window_start("created_at", seconds))
+    located = _located(tables.statuses(spark, folder)).withColumn("window_start", window_start("created_at", seconds))
     picked = draws_per_group(located, ["window_start"], "status_id", ["lat", "lon"], 1, seed)
     return picked.select("window_start", "status_id", "lat", "lon")
 
@@ -69,20 +68,23 @@ def latest_sample(
 ) -> DataFrame:
     """The draws of the latest 10-second window closed by ``as_of``; nothing if it had no geotagged post.
 
-    Only that window's rows are read (a pushed-down time filter), and an earlier window is never shown
-    in its place.
+    A pushed-down time filter finds the statuses with a delivery in that window, and only their deliveries are
+    compared. An earlier window is never shown in its place.
     """
     end_micros = int(as_of.timestamp() * 1_000_000) // (seconds * 1_000_000) * (seconds * 1_000_000)
     start = F.timestamp_micros(F.lit(end_micros - seconds * 1_000_000))
     end = F.timestamp_micros(F.lit(end_micros))
-    located = _located(spark, folder).where((F.col("created_at") >= start) & (F.col("created_at") < end))
+    inside = (F.col("created_at") >= start) & (F.col("created_at") < end)
+    feed = tables.statuses(spark, folder)
+    # Copies may disagree on the time, so the first delivery is chosen before the filter decides.
+    located = _located(feed.join(feed.where(inside).select("status_id"), "status_id", "left_semi")).where(inside)
     draws = draws_per_group(located.withColumn("window_start", start), ["window_start"], "status_id", ["lat", "lon"], k, seed)
     return draws.select("window_start", "draw", F.col("status_id").cast("string").alias("id"), "lat", "lon")
 
 
 def location_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Each located post as the JSON record the map feed serves: id as text, location as numbers."""
-    located = _located(spark, folder)
+    located = _located(tables.statuses(spark, folder))
     record = F.struct(
         F.col("status_id").cast("string").alias("id"), F.struct("lat", "lon").alias("location")
     )

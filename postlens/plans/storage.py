@@ -19,13 +19,13 @@ EARLY_AFTERNOON = r"start2025-03-13T1[45].*_window60000ms\.parquet"
 
 def scan_stored_datasets(spark: SparkSession, folder: str, pattern: str = datasets.ANY_DATASET) -> DataFrame:
     """Every stored pair-count dataset whose whole name matches, as one flat table (copies kept)."""
-    raw = datasets.select_datasets(tables.read_table(spark, folder, "stored_pair_counts"), pattern)
+    raw = datasets.stored_pair_counts(spark, folder, pattern)
     return datasets.pair_count_rows(raw)
 
 
 def scan_datasets_by_pattern(spark: SparkSession, folder: str, pattern: str = EARLY_AFTERNOON) -> DataFrame:
     """Only the stored word-count datasets whose whole name matches ``pattern``; fails on no match."""
-    raw = datasets.select_datasets(tables.read_table(spark, folder, "stored_word_counts"), pattern)
+    raw = datasets.stored_word_counts(spark, folder, pattern)
     return datasets.word_count_rows(raw)
 
 
@@ -74,7 +74,7 @@ def migrate_stored_word_counts(spark: SparkSession, folder: str, output: str | N
     Only finished window datasets are taken (copies and unfinished folders are left out by name); a
     re-run replaces the datasets it writes instead of adding the rows twice, and leaves others alone.
     """
-    raw = datasets.select_datasets(tables.read_table(spark, folder, "stored_word_counts"), datasets.WINDOW_DATASET)
+    raw = datasets.stored_word_counts(spark, folder, datasets.WINDOW_DATASET)
     path = output or scratch_dir(spark, "word_counts_table")
     _write_datasets(spark, datasets.word_count_rows(raw), path)
     return spark.read.parquet(path).select("dataset", "emitted_at", "window_ms", "word", "count", "emitted_date")
@@ -82,7 +82,7 @@ def migrate_stored_word_counts(spark: SparkSession, folder: str, output: str | N
 
 def migrate_stored_pair_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Convert the per-window pair-count datasets into one flat named table partitioned by emitted date."""
-    raw = datasets.select_datasets(tables.read_table(spark, folder, "stored_pair_counts"), datasets.WINDOW_DATASET)
+    raw = datasets.stored_pair_counts(spark, folder, datasets.WINDOW_DATASET)
     path = output or scratch_dir(spark, "pair_counts_table")
     _write_datasets(spark, datasets.pair_count_rows(raw), path)
     return spark.read.parquet(path).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.functions.text import tokens
+from postlens.functions.text import has_emoji, tokens
 from postlens.functions.time import window_end, window_start
 from postlens.operators import quality, text
 from postlens.plans.common import posts
@@ -57,14 +57,21 @@ def top_emoji_by_window(spark: SparkSession, folder: str) -> DataFrame:
     return text.top_emoji_by_window(emoji_counts_by_window(spark, folder), 3)
 
 
+def _flagged_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each status once, with ``is_geo`` and ``is_emoji`` in place of its geotag and text, which need no shuffle then."""
+    flags = F.col("geo").isNotNull().alias("is_geo"), has_emoji("text").alias("is_emoji")
+    narrow = tables.statuses(spark, folder).select("status_id", "received_at", "created_at", "user_id", *flags)
+    return tables.unique_statuses(narrow, "created_at", "user_id", "is_geo", "is_emoji")
+
+
 def user_window_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Posts per author per 60-second window, to spot accounts that flood the feed."""
-    return quality.user_window_activity(posts(spark, folder, "created_at", "user_id", "text"), 60)
+    return quality.user_window_activity(_flagged_posts(spark, folder), 60)
 
 
 def window_geotag_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per 60-second window: posts, geotagged and emoji-bearing posts, and the geotagged share."""
-    return quality.window_geotag_share(posts(spark, folder, "created_at", "geo", "text"), 60)
+    return quality.window_geotag_share(_flagged_posts(spark, folder), 60)
 
 
 def arrival_window_word_counts(spark: SparkSession, folder: str, seconds: int = 60) -> DataFrame:

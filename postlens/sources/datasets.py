@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
+from postlens.sources.files import path_exists
+from postlens.sources.tables import read_table, table_path
 
 ANY_DATASET = r".+\.parquet"
 WINDOW_DATASET = r"start.+_window\d+ms\.parquet"
@@ -67,6 +69,22 @@ def read_dataset_folder(spark: SparkSession, folder: str, pattern: str = ANY_DAT
     return df.withColumn("dataset", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).select("dataset", "_1", "_2", "_3", "_4")
 
 
+def _stored(spark: SparkSession, folder: str, name: str, pattern: str, pairs: bool) -> DataFrame:
+    if path_exists(spark, table_path(folder, name)):
+        return select_datasets(read_table(spark, folder, name), pattern)
+    return read_dataset_folder(spark, f"{folder.rstrip('/')}/{name}", pattern, pairs)
+
+
+def stored_word_counts(spark: SparkSession, folder: str, pattern: str = ANY_DATASET) -> DataFrame:
+    """Matching word-count datasets: from the table ``stored_word_counts.parquet`` or, without one, the folder ``stored_word_counts``."""
+    return _stored(spark, folder, "stored_word_counts", pattern, pairs=False)
+
+
+def stored_pair_counts(spark: SparkSession, folder: str, pattern: str = ANY_DATASET) -> DataFrame:
+    """Matching pair-count datasets: from the table ``stored_pair_counts.parquet`` or, without one, the folder ``stored_pair_counts``."""
+    return _stored(spark, folder, "stored_pair_counts", pattern, pairs=True)
+
+
 def word_count_rows(df: DataFrame) -> DataFrame:
     """Name the positional word-count columns: dataset, emitted_at, window_ms, word, count.
 
