@@ -1,8 +1,12 @@
 """Language-model scoring: how much better a text fits a target corpus than the corpus at large.
 
-Two bigram models, one of the target texts and one of all texts, use the same words, the same hashed counters and
-the same smoothing; the background's counts are scaled to the target's size, so that both are smoothed equally.
-A document's score is the difference of their cross-entropies per word: the lower, the closer to the target.
+Two bigram models, one of the target texts and one of all texts, use the same words and the same smoothing; the
+background's counts are scaled to the target's size, so that both are smoothed equally. A document's score is
+the difference of their cross-entropies per word: the lower, the closer to the target.
+
+Every word and every pair of neighbouring words has its own count, in tables that grow with the corpus. Documents
+meet these tables in a join. The few thousand most common pairs, which nearly every document has, are sent to
+all tasks instead, so no key of the join is crowded.
 """
 
 from __future__ import annotations
@@ -10,57 +14,73 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.counters import chunks, total
-from postlens.llm.words import WordHashes, mix, spaced_words
+from postlens.llm.words import WordHashes, spaced_words
+from postlens.session import scratch_root
 
-#: Counters for words and for word pairs.
-WORDS, PAIRS = 1 << 17, 1 << 19
 #: Words that the less specific model counts as: pseudo-counts of the uniform and of the one-word distribution.
 UNIFORM, BACKOFF = 1000.0, 20.0
+#: A pair is common if it occurs this often, and makes up more than one in ``SHARE`` of all pairs.
+COMMON, SHARE = 100, 100_000
+MODELS = ["target", "background"]
+
+
+def _pairs(texts: list[str | None], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``owner, before, word`` for the words of all texts, as fingerprints; the first word of a text follows 0."""
+    words = [hashes.of(spaced_words(t)) for t in texts]
+    sizes = np.array([len(w) for w in words], np.int64)
+    word = np.concatenate([np.zeros(0, np.uint64), *words])
+    before = np.concatenate([np.zeros(min(1, len(word)), np.uint64), word[:-1]])
+    before[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+    return np.repeat(np.arange(len(words)), sizes), before, word
 
 
-def _places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counters of a text's words and of its pairs; the first word pairs with the start of the text."""
-    before = np.concatenate([np.zeros(min(1, len(hashes)), np.uint64), hashes[:-1]])
-    pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + hashes)
-    return (hashes & np.uint64(WORDS - 1)).astype(np.int64), (pairs & np.uint64(PAIRS - 1)).astype(np.int64)
+def _pair_print(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return ((before << np.uint64(1)) ^ word).view(np.int64)
 
 
-def count_words(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Words, then word pairs, of all texts."""
+def count_pairs(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``before, word, n``: neighbouring words of all texts, counted by batch."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(WORDS + PAIRS, np.int64)
+        hashes = WordHashes()
         for batch in batches:
-            places = [_places(hashes.of(spaced_words(t))) for t in batch.column("text").to_pylist()]
-            if places:
-                counts[:WORDS] += np.bincount(np.concatenate([w for w, _ in places]), minlength=WORDS)
-                counts[WORDS:] += np.bincount(np.concatenate([p for _, p in places]), minlength=PAIRS)
-        if counts.any():
-            yield pa.RecordBatch.from_arrays(list(chunks(counts)), names=["chunk", "counts"])
-
-    return total(docs.select(F.col(text_col).alias("text")).mapInArrow(count, "chunk int, counts binary"), WORDS + PAIRS)
+            _, before, word = _pairs(batch.column("text").to_pylist(), hashes)
+            _, first, n = np.unique(_pair_print(before, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (before[first].view(np.int64), word[first].view(np.int64), n)], names=["before", "word", "n"])
 
+    return docs.select(F.col(text_col).alias("text")).mapInArrow(count, "before long, word long, n long")
 
-class BigramModel:
-    """Counts with back-off from word pairs to words to the uniform distribution."""
 
-    def __init__(self, counts: np.ndarray, scale: float = 1.0):
-        words, self.pairs = counts[:WORDS] * scale, (counts[WORDS:] * scale).astype(np.float32)
-        self.words = words.astype(np.float32)
-        self.chance = ((words + UNIFORM / WORDS) / (words.sum() + UNIFORM)).astype(np.float32)
+def pair_losses(docs: DataFrame, target: DataFrame, text_col: str = "text") -> tuple[DataFrame, int]:
+    """``pair, n, target, background`` and the number of words: each pair's count in ``docs`` and its loss in both models.
 
-    def losses(self, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """Negative log-probability of each word after the one before it."""
-        # Counters that several words share can hold more pairs than the word before has occurred.
-        before = np.concatenate([[0.0], self.words[words[:-1]]])
-        seen = np.minimum(self.pairs[pairs], before)
-        return -np.log((seen + BACKOFF * self.chance[words]) / (before + BACKOFF))
+    A loss is the negative log-probability of a word after the one before it. It backs off from pairs to words to
+    the uniform distribution over all words that occur.
+    """
+    either = count_pairs(docs, text_col).select("before", "word", F.lit(0).alias("target"), F.col("n").alias("background")).unionByName(
+        count_pairs(target, text_col).select("before", "word", F.col("n").alias("target"), F.lit(0).alias("background")))
+    sums = [F.sum(m).alias(m) for m in MODELS]
+    pairs = either.groupBy("before", "word").agg(*sums).checkpoint()
+    words = pairs.groupBy("word").agg(*sums).checkpoint()
+    size = words.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in MODELS]).first()
+
+    def loss(model: str) -> Column:
+        scale = 1.0 if model == "target" else size.target / max(1, size.background)
+        chance = (F.col(f"{model}_word") * scale + UNIFORM / max(1, size.words)) / (size[model] * scale + UNIFORM)
+        before = F.coalesce(f"{model}_before", F.lit(0))
+        # Nothing has been counted before the start of a text, so its first word is judged alone.
+        seen = F.when(F.col("before") == 0, 0).otherwise(F.col(model))
+        return -F.log((seen * scale + BACKOFF * chance) / (before * scale + BACKOFF))
+
+    own = words.select("word", *[F.col(m).alias(f"{m}_word") for m in MODELS])
+    left = words.select(F.col("word").alias("before"), *[F.col(m).alias(f"{m}_before") for m in MODELS])
+    joined = pairs.where("background > 0").join(own, "word").join(left, "before", "left")
+    pair = F.shiftleft("before", 1).bitwiseXOR(F.col("word"))
+    return joined.select(pair.alias("pair"), F.col("background").alias("n"), *[loss(m).alias(m) for m in MODELS]), size.background
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -69,19 +89,38 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
     Losses are means per word in nats; ``docs`` as a whole is the background. Null and empty texts have no
     words and no losses (null). With an empty ``target`` all words are equally likely there.
     """
-    wanted, everything = count_words(target, text_col), count_words(docs, text_col)
-    scale = wanted[:WORDS].sum() / max(1, everything[:WORDS].sum())
-    shared = docs.sparkSession.sparkContext.broadcast((BigramModel(wanted), BigramModel(everything, scale)))
-
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for texts in batches:
-            rows = []
-            for text in texts:
-                places = _places(hashes.of(spaced_words(text)))
-                n = len(places[0])
-                rows.append((n, *[float(m.losses(*places).mean()) if n else None for m in shared.value]))
-            yield pd.DataFrame(rows, columns=["n_words", "target_loss", "background_loss"])
-
-    scored = docs.select(F.col(id_col).alias("id"), F.pandas_udf(score, "n_words long, target_loss double, background_loss double")(text_col).alias("s"))
-    return scored.select(F.col("id").alias(id_col), "s.*", (F.col("s.target_loss") - F.col("s.background_loss")).alias("difference"))
+    scratch_root(docs.sparkSession)
+    losses, n_words = pair_losses(docs, target, text_col)
+    common = losses.where(F.col("n") >= max(COMMON, n_words / SHARE)).toPandas().sort_values("pair")
+    shared = docs.sparkSession.sparkContext.broadcast((common["pair"].to_numpy(np.int64), common[MODELS].to_numpy(float)))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row with the losses of a text's common pairs, and one for each other pair."""
+        hashes, (known, known_losses) = WordHashes(), shared.value
+        for batch in batches:
+            keys = batch.column("key").to_numpy()
+            owner, before, word = _pairs(batch.column("text").to_pylist(), hashes)
+            pair = _pair_print(before, word)
+            place = np.minimum(np.searchsorted(known, pair), max(0, len(known) - 1))
+            found = known[place] == pair if len(known) else np.zeros(len(pair), bool)
+            sums = [np.bincount(owner[found], known_losses[place[found], k], len(keys)).astype(float) for k in range(2)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (keys, keys, np.bincount(owner, minlength=len(keys)), *sums)], names=["key", "pair", "n", *MODELS])
+            owner, pair = owner[~found], pair[~found]
+            order = np.lexsort((pair, owner))
+            owner, pair = owner[order], pair[order]
+            first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (pair[1:] != pair[:-1])])[: len(pair)])
+            none = pa.nulls(len(first), pa.float64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[owner[first]]), pa.array(pair[first]), pa.array(np.diff(first, append=len(pair))), none, none], names=["key", "pair", "n", *MODELS])
+
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    rows = texts.select("key", "text").mapInArrow(split, "key long, pair long, n long, target double, background double")
+    met = rows.join(losses.select("pair", *[F.col(m).alias(f"{m}_loss") for m in MODELS]), "pair", "left")
+    # Equal rows share a key: their words and losses add up alike, so the means stay right.
+    whole = F.when(F.col("target").isNotNull(), F.col("n"))
+    sums = met.groupBy("key").agg(F.max(whole).alias("n_words"), F.sum(whole).alias("n"), *[
+        F.sum(F.coalesce(m, F.col("n") * F.col(f"{m}_loss"))).alias(m) for m in MODELS])
+    means = [F.when(F.col("n") > 0, F.col(m) / F.col("n")).alias(f"{m}_loss") for m in MODELS]
+    scored = texts.select("id", "key").join(sums.select("key", "n_words", *means), "key")
+    return scored.select(F.col("id").alias(id_col), "n_words", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("difference"))

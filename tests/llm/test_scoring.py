@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -85,6 +86,32 @@ def test_cross_entropy_difference(spark):
     assert lm_scoring.cross_entropy_difference(docs.where("false"), docs).count() == 0
 
 
+@pytest.mark.parametrize("common", [1, 5, 10**9])
+def test_every_word_and_pair_has_its_own_count(spark, monkeypatch, common):
+    monkeypatch.setattr(lm_scoring, "COMMON", common)
+    rng = random.Random(6)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.3)) % 10**6}" for _ in range(80)) for _ in range(60)] + ["W1 w1 w1", None]
+    cut = [(t or "").lower().split() for t in texts]
+    models = []
+    for part in (cut[:20], cut):
+        pairs, words = Counter(p for t in part for p in zip(t, t[1:])), Counter(w for t in part for w in t)
+        models.append((pairs, words, words.total()))
+    n_distinct, scales = len(models[1][1]), (1, models[0][2] / models[1][2])
+
+    def loss(text, model, scale):
+        pairs, words, total = model
+        chance = lambda w: (words[w] * scale + lm_scoring.UNIFORM / n_distinct) / (total * scale + lm_scoring.UNIFORM)
+        parts = [chance(text[0])] + [
+            (pairs[b, w] * scale + lm_scoring.BACKOFF * chance(w)) / (words[b] * scale + lm_scoring.BACKOFF) for b, w in zip(text, text[1:])]
+        return -np.log(parts).mean()
+
+    docs = table(spark, texts)
+    got = lm_scoring.cross_entropy_difference(docs, docs.where("doc_id < 20")).orderBy("doc_id").collect()
+    assert [r.n_words for r in got] == [len(t) for t in cut]
+    for row, text in zip(got[:-1], cut):
+        assert [row.target_loss, row.background_loss] == pytest.approx([loss(text, m, s) for m, s in zip(models, scales)])
+
+
 @pytest.mark.parametrize("label", ["toxic", "quality"])
 def test_classifiers_hold_out(spark, data_dir, label):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
