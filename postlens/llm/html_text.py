@@ -1,8 +1,10 @@
 """Main text of a web page by composite text density.
 
 Every element gets a density: its characters per tag, raised where few of them are link text. An element's
-density sum adds up those of its children; the article is the element with the largest sum. The lowest density on the
-way from the body to it is the threshold below which link-heavy parts inside the article are left out.
+density sum adds up those of its children; the element with the largest sum lies in the article, but can be one
+section, list or table row of it. The article is the ``article`` or ``main`` element around it or, on pages without, the
+widest element in which other parts are dense too. Dense means at or above the lowest density on the way
+from the body to the first element. Link-heavy parts of the article that are less dense are left out.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ SKIPPED = frozenset("head script style noscript template nav footer aside form b
 MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|popup|modal|newsletter|subscribe|menu|nav\w*|breadcrumbs?|"
     r"sidebar|footer|comments?|disqus|replies|related|share|social|widget|search|login)(?:$|[\s_-])", re.I)
+#: The elements that pages use for their main text.
+ARTICLES = frozenset(["article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Blocks of running text: parts of an article, never all of it.
@@ -112,6 +116,21 @@ class Page:
         return density, sums, [lc / max(1, c) for c, lc in zip(chars, link_chars)]
 
 
+def _article(page: Page, density: list[float], linked: list[float], best: int, threshold: float) -> int:
+    """The element that holds the whole text of which ``best`` is a part."""
+    path = [best]
+    while page.parents[path[-1]] >= 0:
+        path.append(page.parents[path[-1]])
+    if named := [k for k in path if page.names[k] in ARTICLES]:
+        return named[-1]
+    around, widest = set(path), 0
+    places = {k: n for n, k in enumerate(path)}
+    for k, up in enumerate(page.parents):
+        if up in places and k not in around and density[k] >= threshold and density[k] > 0 and linked[k] <= 0.5:
+            widest = max(widest, places[up])
+    return path[widest]
+
+
 def main_text(source: str | None) -> str:
     """Blocks of the article, one a line. Empty if the page has no text outside its boilerplate."""
     page = Page(source or "")
@@ -121,6 +140,7 @@ def main_text(source: str | None) -> str:
     threshold, up = density[best], page.parents[best]
     while up >= 0:
         threshold, up = min(threshold, density[up]), page.parents[up]
+    best = _article(page, density, linked, best, threshold)
     inside = [False] * len(sums)
     inside[best] = True
     for k in range(best + 1, len(sums)):

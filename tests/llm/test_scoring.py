@@ -29,6 +29,20 @@ def test_main_text():
     assert html_text.main_text("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_articles_of_several_parts_stay_whole(outer):
+    line = lambda k, size: f"{k} " + "word " * (size // 5) + "end."
+    lines = [line(k, 500) for k in range(20)]
+    items = [line(k, 200) for k in range(30)]
+    wrap = lambda tag, texts: "".join(f"<{tag}>{t}</{tag}>" for t in texts)
+    page = lambda inner: f"<body><div><a href=/>Home</a> <a href=/b>More of this</a></div><{outer}>{inner}</{outer}><div>Made by us</div></body>"
+    sections = f"<section><h2>One</h2>{wrap('p', lines[:10])}</section><section><h2>Two</h2>{wrap('p', lines[10:])}</section>"
+    assert html_text.main_text(page(sections)).split("\n") == ["One", *lines[:10], "Two", *lines[10:]]
+    assert html_text.main_text(page(wrap("p", lines[:6]) + f"<ul>{wrap('li', items)}</ul>")).split("\n") == lines[:6] + items
+    rows = "".join(f"<tr><td>{k}</td><td>{t}</td></tr>" for k, t in enumerate(items))
+    assert html_text.main_text(page(wrap("p", lines[:3]) + f"<table>{rows}</table>" + wrap("p", lines[3:6]))).count("end.") == 36
+
+
 def test_pages_keep_their_columns(spark):
     out = html_text.extract_main_text(table(spark, ["<p>a</p>", None]), "text", "body").orderBy("doc_id")
     assert [r.body for r in out.collect()] == ["a", ""] and out.columns[:4] == ["doc_id", "text", "found", "score"]
