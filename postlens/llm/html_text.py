@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 #: Elements that never hold main text.
 SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe svg object menu dialog".split())
-#: Words in a class, id or role that mark menus, notices, adverts and reader comments.
+#: Words in a class, id or role that mark menus, notices, adverts and reader comments. Page builders call every
+#: part of a page some kind of widget, so that word counts only at the start of a name.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|popup|modal|newsletter|subscribe|menu|nav\w*|breadcrumbs?|"
-    r"sidebar|footer|comments?|disqus|replies|related|share|social|widget|search|login)(?:$|[\s_-])", re.I)
+    r"(?:^|\s)widget(?:$|[\s_-])|(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|popup|modal|newsletter|subscribe|menu|nav\w*|breadcrumbs?|"
+    r"sidebar|footer|comments?|disqus|replies|related|share|social|search|login)(?:$|[\s_-])", re.I)
+#: Of these, the ones that can be longer than the article they follow.
+REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
 #: The elements that pages use for their main text.
 ARTICLES = frozenset(["article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -44,6 +47,8 @@ class Page:
     def __init__(self, source: str):
         self.names, self.parents, self.hidden = ["body"], [-1], [False]
         self.texts: list[tuple[int, int, str]] = []
+        # Names of the elements whose names mark them as boilerplate.
+        self.marked: dict[int, str] = {}
         at, here, self.block = 0, 0, 0
         for token in TOKEN.finditer(source):
             self._add_text(here, source[at : token.start()])
@@ -61,14 +66,40 @@ class Page:
                 if name == "p" or name not in INLINE and self.names[here] in INLINE | {"p"}:
                     here = self._close(here, {"p"})
                 here = self._close(here, CLOSES.get(name, ()))
-                marks = any(MARKED.search(m.strip("\"'")) for m in NAMES.findall(token[4])) if token[4] else False
+                marks = " ".join(m for n in NAMES.findall(token[4]) if MARKED.search(m := n.strip("\"'"))) if token[4] else ""
                 outer = name == "header" and "article" not in self._path(here)
                 self.names.append(name)
                 self.parents.append(here)
-                self.hidden.append(self.hidden[here] or name in SKIPPED or marks or outer)
+                self.hidden.append(self.hidden[here] or name in SKIPPED or outer)
+                if marks:
+                    self.marked[len(self.names) - 1] = marks
                 if name not in VOID:
                     here = len(self.names) - 1
         self._add_text(here, source[at:])
+        if self.marked:
+            self._hide_marked()
+
+    def _hide_marked(self) -> None:
+        """Hide marked elements, except those around the article: layouts are named after the sidebar beside it, too."""
+        n = len(self.names)
+        linked, plain, titles = [False] * n, [0] * n, [name == "h1" and not h for name, h in zip(self.names, self.hidden)]
+        # Only the first one: each reader comment can be an article of its own.
+        if (first := next((k for k in range(n) if self.names[k] in ARTICLES and not self.hidden[k]), None)) is not None:
+            titles[first] = True
+        # Beside a short article, an advert can hold most of the text.
+        inside = [first is None] * n
+        for k in range(1, n):
+            linked[k] = linked[self.parents[k]] or self.names[k] == "a"
+            inside[k] = inside[self.parents[k]] or self.names[k] in ARTICLES
+        for element, _, text in self.texts:
+            plain[element] += 0 if linked[element] else len(text.strip())
+        for k in range(n - 1, 0, -1):
+            plain[self.parents[k]] += plain[k]
+            titles[self.parents[k]] |= titles[k]
+        for k in range(1, n):
+            most = inside[k] and 2 * plain[k] > plain[0] and not REPLIES.search(self.marked.get(k, ""))
+            self.hidden[k] |= self.hidden[self.parents[k]] or k in self.marked and not titles[k] and not most
+        self.texts = [t for t in self.texts if not self.hidden[t[0]]]
 
     def _path(self, here: int) -> Iterator[str]:
         while here >= 0:

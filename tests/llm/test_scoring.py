@@ -43,6 +43,20 @@ def test_articles_of_several_parts_stay_whole(outer):
     assert html_text.main_text(page(wrap("p", lines[:3]) + f"<table>{rows}</table>" + wrap("p", lines[3:6]))).count("end.") == 36
 
 
+def test_layouts_named_after_boilerplate_keep_their_article():
+    text = "<p>" + "A first long line of the article. " * 5 + "</p><p>" + "A second long line of the article. " * 5 + "</p>"
+    # Invented reader comments, longer than the article.
+    around = '<div class="sidebar"><p>Archive of this site</p></div>'
+    comments = '<div id="comments">' + "<article><p>I disagree with all of this, and at length.</p></article>" * 20 + "</div>"
+    wanted = html_text.main_text(f"<article>{text}</article>")
+    assert wanted.count("line") == 10
+    for name in ("content-sidebar-wrap", "has-sidebar", "elementor-widget elementor-widget-text-editor"):
+        assert html_text.main_text(f'<div class="{name}"><main>{text}</main></div>{around}{comments}') == wanted
+        assert html_text.main_text(f'<div class="{name}">{text}</div>{around}') == wanted
+    parts = "".join(f'<div class="elementor-widget elementor-widget-text-editor"><p>{k} {"word " * 60}</p></div>' for k in range(5))
+    assert html_text.main_text(f"<div>{parts}</div>{around}").count("\n") == 4
+
+
 def test_pages_keep_their_columns(spark):
     out = html_text.extract_main_text(table(spark, ["<p>a</p>", None]), "text", "body").orderBy("doc_id")
     assert [r.body for r in out.collect()] == ["a", ""] and out.columns[:4] == ["doc_id", "text", "found", "score"]
