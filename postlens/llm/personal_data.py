@@ -1,7 +1,7 @@
 """Personal data: identifiers found by pattern, and the words that give them away.
 
 Patterns find email and IP addresses, card and phone numbers. Hiding these is not always enough: if a word
-stands almost only next to one address, the word discloses the address. How strongly it does is measured over
+occurs almost only in texts with one address, the word discloses the address. How strongly it does is measured over
 the whole corpus, as the pointwise mutual information of word and identifier relative to the identifier's own
 information: 1 means that whoever reads the word knows the identifier. Words above a threshold are generalised,
 those above a higher one removed.
@@ -27,13 +27,13 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Words on each side of an identifier that may give it away.
+#: Words on each side of a word or an identifier that make up its surroundings.
 AROUND = 5
-WORD = re.compile(r"[^\W\d_]{4,40}")
+WORD = re.compile(r"[^\W\d_]+")
 #: Different surroundings in which a word and an identifier meet before their tie counts.
 SUPPORT = 3
 GENERALISED_FROM, REMOVED_FROM = 0.8, 0.95
-SPANS = "array<struct<kind:int,start:int,end:int,value:string,around:long,terms:array<struct<term:string,start:int,end:int>>>>"
+SPANS = "array<struct<kind:int,start:int,end:int,value:string,around:long>>"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -67,20 +67,35 @@ def find_identifiers(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _print(words: list[str]) -> int:
+    return zlib.crc32(" ".join(words).encode("utf-8", "surrogatepass"))
+
+
 def describe(text: str) -> list[tuple]:
-    """Identifiers of a text with the words around them."""
-    found, out = find_identifiers(text), []
-    taken = [(start, end) for _, start, end in found]
-    for kind, start, end in found:
-        before = [m for m in WORD.finditer(text, max(0, start - 20 * AROUND), start)][-AROUND:]
-        after = [m for m in WORD.finditer(text, end, end + 20 * AROUND)][:AROUND]
-        words = [m for m in before + after if not any(s < m.end() and m.start() < e for s, e in taken)]
-        around = zlib.crc32(" ".join(m[0] for m in words).encode("utf-8", "surrogatepass"))
-        value = text[start:end].lower() if kind < 2 else _digits(text[start:end])
-        out.append((kind, start, end, value, around, [(m[0].lower(), *m.span()) for m in words]))
+    """Identifiers of a text, each with a fingerprint of the words around it."""
+    out = []
+    for kind, start, end in find_identifiers(text):
+        before = WORD.findall(text, max(0, start - 20 * AROUND), start)[-AROUND:]
+        after = WORD.findall(text, end, end + 20 * AROUND)[:AROUND]
+        out.append((kind, start, end, text[start:end].lower() if kind < 2 else _digits(text[start:end]), _print(before + after)))
     return out
 
 
+def free_words(text: str) -> list[tuple[str, int, int]]:
+    """``word, start, end`` of all words outside identifiers, in small letters."""
+    taken = bytearray(len(text))
+    for _, start, end in find_identifiers(text):
+        taken[start:end] = b"\1" * (end - start)
+    return [(m[0].lower(), *m.span()) for m in WORD.finditer(text) if taken.find(1, *m.span()) < 0]
+
+
+def terms_of(text: str) -> list[tuple[str, int]]:
+    """The distinct words of a text outside identifiers, each with a fingerprint of the words around its first place."""
+    words = [w for w, _, _ in free_words(text)]
+    first = {w: k for k, w in reversed([*enumerate(words)])}
+    return [(w, _print(words[max(0, k - AROUND) : k + AROUND + 1])) for w, k in first.items()]
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     """``term, n``: in how many texts each word occurs, over the whole corpus."""
 
@@ -98,37 +113,52 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``<id_col>, spans`` for every document: all personal data, by kind and start.
 
     A span has ``kind`` (email, ip, card, phone or term), ``start`` and ``end`` in code points and, for terms, the
-    ``disclosure`` that decides what ``redact`` does. Patterns decide alone on the first four; a term is
-    added only if it met its identifier in several different surroundings, so copies of one text prove nothing.
+    ``disclosure`` that decides what ``redact`` does. Patterns decide alone on the first four. A term can stand
+    anywhere in a text with its identifier, and each of its places there is a span; it is added only if the
+    two met in several different surroundings, so copies of one text prove nothing.
     Null and empty texts have no spans. Rows that repeat an identifier are told apart by their texts.
     """
     scratch_root(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).select("id", F.xxhash64("id", "text").alias("key"), "text")
 
     def find(batch: pd.Series) -> pd.Series:
         return batch.map(describe)
 
-    rows = texts.select("id", F.xxhash64("text").alias("digest"), F.pandas_udf(find, SPANS)("text").alias("found")).checkpoint()
-    near = rows.select("id", "digest", F.inline("found")).select("id", "digest", "kind", "value", "around", F.explode("terms").alias("t"))
-    held = rows.select("id", "digest", F.inline("found")).groupBy("kind", "value").agg(F.count_distinct("id", "digest").alias("n_value")).where(F.col("n_value") >= SUPPORT)
-    ties = near.groupBy("kind", "value", F.col("t.term").alias("term")).agg(
-        F.count_distinct("id", "digest").alias("n_both"), F.count_distinct("around").alias("surroundings")
-    ).where(F.col("surroundings") >= SUPPORT)
+    def list_terms(batch: pd.Series) -> pd.Series:
+        return batch.map(terms_of)
+
+    def places(batch: pd.Series, told: pd.Series) -> pd.Series:
+        out = []
+        for text, terms in zip(batch, told):
+            known = {t["term"]: t["disclosure"] for t in terms}
+            out.append([("term", start, end, known[word]) for word, start, end in free_words(text) if word in known])
+        return pd.Series(out, dtype=object)
+
+    value = ["kind", "value"]
+    rows = texts.select("id", "key", F.pandas_udf(find, SPANS)("text").alias("found")).checkpoint()
+    held = rows.select("key", F.inline("found")).groupBy("key", *value).agg(F.min("around").alias("around"))
+    often = held.groupBy(*value).agg(F.count("*").alias("n_value")).where(F.col("n_value") >= SUPPORT)
+    holders = held.join(often, value).checkpoint()
+    listed = texts.join(holders.groupBy("key").agg(F.collect_list(F.struct(*value, "around")).alias("values")), "key").dropDuplicates(["key"])
+    terms = listed.select("values", F.explode(F.pandas_udf(list_terms, "array<struct<term:string,near:long>>")("text")).alias("t"))
+    met = terms.select("t.*", F.inline("values")).groupBy(*value, "term", F.xxhash64("around", "near").alias("surroundings")).agg(F.count("*").alias("n"))
+    ties = met.groupBy(*value, "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("surroundings")).where(F.col("surroundings") >= SUPPORT)
     everything = float(max(2, rows.count()))
     # A word cannot occur in fewer texts than it shares with an identifier.
     shared = F.log(F.col("n_both") * everything / (F.col("n_value") * F.greatest("n", "n_both")))
     telling = (
-        ties.join(held, ["kind", "value"]).join(_word_counts(texts.select("text")), "term")
+        ties.join(often, value).join(_word_counts(texts.select("text")), "term")
         .withColumn("disclosure", shared / F.greatest(F.log(everything / F.col("n_value")), F.lit(1e-9)))
-        .where((F.col("disclosure") >= GENERALISED_FROM) & (F.col("n_value") < everything)).select("kind", "value", "term", "disclosure")
+        .where((F.col("disclosure") >= GENERALISED_FROM) & (F.col("n_value") < everything)).select(*value, "term", "disclosure")
     )
-    added = near.join(telling.withColumnRenamed("term", "told"), ["kind", "value"]).where("t.term = told").groupBy("id", "digest", "t.start", "t.end").agg(
-        F.max("disclosure").alias("disclosure")
-    ).groupBy("id", "digest").agg(F.array_sort(F.collect_list(F.struct(F.lit("term").alias("kind"), "start", "end", "disclosure"))).alias("terms"))
+    told = holders.join(telling, value).groupBy("key", "term").agg(F.max("disclosure").alias("disclosure")).groupBy("key").agg(
+        F.collect_list(F.struct("term", "disclosure")).alias("told"))
+    added = texts.join(told, "key").dropDuplicates(["key"]).select(
+        "key", F.pandas_udf(places, "array<struct<kind:string,start:int,end:int,disclosure:double>>")("text", "told").alias("terms"))
     names = F.array(*map(F.lit, KINDS))
     base = F.transform("found", lambda s: F.struct(
         F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(None).cast("double").alias("disclosure")))
-    joined = rows.join(added.withColumnsRenamed({"id": "own_id", "digest": "own_digest"}), F.col("id").eqNullSafe(F.col("own_id")) & (F.col("digest") == F.col("own_digest")), "left")
+    joined = rows.join(added, "key", "left")
     return joined.select(F.col("id").alias(id_col), F.when(F.col("terms").isNull(), base).otherwise(F.concat(base, "terms")).alias("spans"))
 
 

@@ -114,6 +114,19 @@ def test_cross_entropy_difference(spark):
     assert lm_scoring.cross_entropy_difference(docs.where("false"), docs).count() == 0
 
 
+def test_words_far_from_the_identifier_they_give_away(spark):
+    rng, words = random.Random(4), ["river", "stone", "cloud", "paper", "green", "table", "seven", "north"]
+    some = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    # Invented letters: the writer's short name at the top and in the text, an invented address at the bottom.
+    letters = [f"From Xu {some(30)} Xu {some(30)} bo@example.org" for _ in range(5)]
+    # Copies of one text prove nothing about its words.
+    copies = [f"Quorn {'stone ' * 20} info@example.org"] * 5
+    rows = personal_data.find_personal_data(table(spark, letters + copies + [f"From {some(12)}" for _ in range(60)])).orderBy("doc_id").collect()
+    terms = [[(s.start, s.end) for s in r.spans if s.kind == "term"] for r in rows]
+    assert all([t[s:e] for s, e in own] == ["Xu", "Xu"] for t, own in zip(letters, terms))
+    assert not any(terms[5:])
+
+
 @pytest.mark.parametrize("common", [1, 5, 10**9])
 def test_every_word_and_pair_has_its_own_count(spark, monkeypatch, common):
     monkeypatch.setattr(lm_scoring, "COMMON", common)
