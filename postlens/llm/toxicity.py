@@ -8,6 +8,7 @@ clean words would vanish in an average over the whole text.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -24,17 +25,31 @@ BUCKETS, DIMENSIONS = 1 << 17, 8
 SHORTEST, LONGEST = 3, 5
 STRETCH = 3
 EDGES = ".,;:!?\"'()[]{}«»“”…-"
+#: Tokens with more characters are no single words: they are cut at ASCII punctuation, and what is still longer than
+#: a piece into pieces that overlap by half.
+LONGEST_WORD, PIECE = 40, 16
+JOINTS = re.compile(r"[!-/:-@\[-`{-~]+")
 #: Words whose score one task remembers before it starts over.
 REMEMBERED = 1_000_000
 
 
 def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+    """Words between white space; a long token, such as a sentence in a script without spaces, gives several."""
+    words = (text or "").lower().split()
+    if max(map(len, words), default=0) <= LONGEST_WORD:
+        return words
+    return [part for word in words for part in (pieces(word) if len(word) > LONGEST_WORD else [word])]
+
+
+def pieces(token: str) -> list[str]:
+    """Parts of a long token that hold all of its characters but the punctuation; one empty part if there is nothing else."""
+    parts = [p for p in JOINTS.split(token) if p]
+    return [p[k : k + PIECE] for p in parts for k in range(0, max(1, len(p) - PIECE // 2), PIECE // 2)] or [""]
 
 
 def subwords(word: str) -> list[int]:
-    """Hashed character n-grams of a word without the punctuation around it; very long words count by their start."""
-    marked = f"<{word.strip(EDGES)[:40]}>".encode("utf-8", "surrogatepass")
+    """Hashed character n-grams of a word without the punctuation around it."""
+    marked = f"<{word.strip(EDGES)}>".encode("utf-8", "surrogatepass")
     return [
         zlib.crc32(marked[k : k + n]) % BUCKETS for n in range(SHORTEST, LONGEST + 1) for k in range(max(1, len(marked) - n + 1))
     ]

@@ -168,6 +168,18 @@ def test_classifiers_hold_out(spark, data_dir, label):
     assert odd.between(0, 1).all()
 
 
+@pytest.mark.parametrize("joint", ["", "/", "_", "."])
+def test_toxic_words_late_in_a_long_token(spark, joint):
+    rng, words = random.Random(8), ["river", "stone", "cloud", "paper", "green", "table", "seven", "north"]
+    some = lambda n: [rng.choice(words) for _ in range(n)]
+    # An invented insult.
+    texts = [some(20) + ["zorkface"] * (k % 2) + some(20) for k in range(200)]
+    model = toxicity.fit([" ".join(t) for t in texts] + [joint.join(t) + " a b" for t in texts], np.array([0, 1] * 200))
+    docs = table(spark, [joint.join(t) for t in texts[:40]])
+    scores = [r.s for r in docs.select("doc_id", toxicity.toxicity_score(spark, model, F.col("text")).alias("s")).orderBy("doc_id").collect()]
+    assert max(scores[::2]) < min(scores[1::2])
+
+
 def test_training_without_both_classes():
     assert toxicity.fit(["a b c d"], np.array([0])).bias < 0
     assert 0 <= quality.fit(["a b c d"], np.array([1])).scores([b"x"])[0] <= 1
