@@ -320,7 +320,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group, the one with the smallest identifier; all columns as they were."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    others = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("dropped_id"))
-    return docs.join(others, docs[id_col] == others["dropped_id"], "left_anti")
+    """``docs`` with one document of each group, the one with the smallest identifier; all columns as they were.
+
+    Rows are judged one by one, also where several share an identifier or have none. Rows without words all stay.
+    """
+    key = F.xxhash64(id_col, text_col)
+    groups = near_duplicate_groups(docs.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text", **options)
+    members = groups.where("n_shingles > 0").groupBy("component_id", "key").agg(F.count("*").alias("n")).checkpoint()
+    named = members.join(docs.select(key.alias("key"), F.col(id_col).alias("id")).distinct(), "key")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first"))
+    judged = members.join(first.select("component_id", F.col("first.key").alias("first")), "component_id")
+    stays = F.col("key") == F.col("first")
+    # Equal rows share a key. Where one of them stays, the others still have to go.
+    judged = judged.where(~stays | (F.col("n") > 1)).select(F.col("key").alias("judged_key"), stays.alias("one_stays")).checkpoint()
+    equal = docs.join(judged.where("one_stays"), key == F.col("judged_key"), "left_semi").dropDuplicates([id_col, text_col])
+    return docs.join(judged, key == F.col("judged_key"), "left_anti").unionByName(equal)

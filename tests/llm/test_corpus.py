@@ -95,6 +95,15 @@ def test_near_duplicates_equal_brute_force(spark, texts, monkeypatch, size, perc
     assert {r.doc_id for r in kept.collect()} == set(expected)
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = random.Random(12)
+    a, b, c, d = (" ".join(rng.choice(WORDS) for _ in range(100)) for _ in range(4))
+    rows = [(1, a), (2, a + " end"), (2, b), (None, c), (None, c + " end"), (3, d), (3, d), (3, d + " end"), (4, None), (4, None), (None, "")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text or "")[:100] for r in kept) == sorted(["", "", "", a[:100], b[:100], c[:100], d[:100]])
+    assert {r.doc_id for r in kept if r.text in (a, b)} == {1, 2}
+
+
 @pytest.mark.parametrize("pass_words", [decontamination.PASS_WORDS, 10])
 def test_benchmark_hits_equal_brute_force(spark, pass_words):
     rng = random.Random(9)
