@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import decontamination, exact_dedup, html_text, lm_scoring, mixing, near_duplicates, personal_data, quality, repeated_text, toxicity
+from postlens.llm import decontamination, exact_dedup, html_text, lm_scoring, mixing, near_duplicates, personal_data, quality, quality_rules, repeated_text, toxicity
 from postlens.llm.labelled import in_fold
 from postlens.sources.tables import read_table
 
@@ -83,3 +83,8 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Countable faults of every document, and whether rules learnt from the labelled ones keep it."""
+    return quality_rules.judge_texts(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
