@@ -41,14 +41,14 @@ def scratch_root(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir``; only when that is unset (local runs, tests) a new local folder
     is created and registered as the session's checkpoint directory.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="postlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

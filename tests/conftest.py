@@ -8,10 +8,7 @@ from postlens.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=4, app_name="postlens-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="postlens-tests-"))
-    yield session
+    yield local_session(cores=4, app_name="postlens-tests", shuffle_partitions=4)
 
 
 @pytest.fixture(scope="session")
