@@ -180,3 +180,24 @@ def hierarchy_counts(points: DataFrame, max_chars: int, min_chars: int = 1) -> D
     with_full = summed.withColumn("__full", G.int_to_geohash(padded, max_chars))
     spelled = F.expr("substring(__full, 1, precision)")
     return with_full.withColumn("cell", spelled).drop("__full").select("precision", "code", "cell", "posts")
+
+
+def activity_in_cells(points: DataFrame, watched: DataFrame) -> DataFrame:
+    """``posts, users, last_at`` of every watched cell (``bits``, 1 to 60, and ``cell``), whatever its size.
+
+    ``points`` has ``lat, lon, user_id, created_at``. A cell is a beginning of a point's bits, so a point is looked up
+    once for every depth that is watched, 60 at most. Repeated cells are counted once; empty ones give 0, 0 and null.
+    """
+    cells = watched.select("bits", "cell").distinct()
+    depths = [row.bits for row in cells.select("bits").distinct().collect()]
+    if not depths:
+        return cells.selectExpr("*", "0L AS posts", "0L AS users", "CAST(null AS timestamp) AS last_at")
+    placed = G.with_cell_int(points, "lat", "lon", G.MAX_BITS, "code").select("code", "user_id", "created_at")
+    prefixes = F.array(*[F.struct(F.lit(b).alias("bits"), F.shiftright("code", G.MAX_BITS - b).alias("cell")) for b in depths])
+    inside = placed.select("user_id", "created_at", F.inline(prefixes)).join(cells, ["bits", "cell"])
+    # A busy cell is first counted by user, so no task has to hold all of its users.
+    by_user = inside.groupBy("bits", "cell", "user_id").agg(F.count("*").alias("posts"), F.max("created_at").alias("last_at"))
+    counts = by_user.groupBy("bits", "cell").agg(F.sum("posts").alias("posts"), F.count("*").alias("users"), F.max("last_at").alias("last_at"))
+    return cells.join(counts, ["bits", "cell"], "left").select(
+        "bits", "cell", F.coalesce("posts", F.lit(0)).alias("posts"), F.coalesce("users", F.lit(0)).alias("users"), "last_at"
+    )

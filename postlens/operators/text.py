@@ -93,3 +93,23 @@ def top_emoji_by_window(counts: DataFrame, k: int = 3) -> DataFrame:
     w = Window.partitionBy("window_start").orderBy(F.desc("posts"), F.asc("emoji"))
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.where(F.col("rank") <= k).select("window_start", "rank", "emoji", "posts")
+
+
+def word_trends(counts: DataFrame, seconds: int = 60, before: int = 3600) -> DataFrame:
+    """Each word's share of a window's tokens beside its share in the ``before`` seconds that precede the window.
+
+    ``counts`` has ``window_start, word, count``. A word's earlier counts are summed over the windows in which it
+    occurs, so no rows are made up for the others. ``lift`` is null for words that are new.
+    """
+    start = F.unix_seconds("window_start")
+    totals = counts.groupBy(start.alias("at")).agg(F.sum("count").alias("tokens"))
+    # A window's tokens belong to the hour before each of the windows that follow it.
+    later = totals.select(F.explode(F.sequence(F.col("at") + seconds, F.col("at") + before, F.lit(seconds))).alias("at"), "tokens")
+    totals = totals.join(later.groupBy("at").agg(F.sum("tokens").alias("hour_tokens")), "at", "left")
+    earlier = Window.partitionBy("word").orderBy("at").rangeBetween(-before, -1)
+    rows = counts.select("window_start", start.alias("at"), "word", "count").withColumn("hour_count", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    shares = rows.join(totals, "at").select(
+        "window_start", "word", "count", (F.col("count") / F.col("tokens")).alias("share"), "hour_count",
+        (F.col("hour_count") / F.col("hour_tokens")).alias("hour_share"),
+    )
+    return shares.withColumn("lift", F.try_divide("share", "hour_share"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.sampling import DEFAULT_SEED
 from postlens.operators import affinity as A
-from postlens.operators import text
+from postlens.operators import similarity, text
 from postlens.operators.cells import points_in_boxes
 from postlens.operators.sampling import sample_without_replacement
 from postlens.plans.common import geo_posts, posts
@@ -133,3 +133,8 @@ def area_affinity(spark: SparkSession, folder: str) -> DataFrame:
     totals = pairs.groupBy("area_id", "word", "emoji").agg(F.count(F.lit(1)).alias("emoji_count"))
     scored = A.affinity_scores(A.pairs_in_context(totals, partition=("area_id",)))
     return scored.select("area_id", "word", "emoji", "emoji_count", "overall_count", "ratio")
+
+
+def emoji_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two emoji that share a plain word in the stored pair counts, by the words they go with."""
+    return similarity.emoji_similarity(A.plain_words(pair_totals(spark, folder)))

@@ -33,7 +33,8 @@ def cell_index_int(spark: SparkSession, folder: str, bits: int = 52, output: str
         "status_id", "lat", "lon", "cell_int"
     )
     path = output or scratch_dir(spark, "cell_index")
-    keyed.repartitionByRange("cell_int").sortWithinPartitions("cell_int").write.mode("errorifexists").parquet(path)
+    # The id keeps posts of one crowded point from meeting in one task.
+    keyed.repartitionByRange("cell_int", "status_id").sortWithinPartitions("cell_int").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -216,3 +217,16 @@ def hotspot_clusters(spark: SparkSession, folder: str, chars: int = 6, min_posts
         F.count(F.lit(1)).alias("cluster_cells"), F.sum("posts").cast("long").alias("cluster_posts")
     )
     return grouped.join(sizes, "cluster").select("cell", "posts", "cluster", "cluster_cells", "cluster_posts")
+
+
+def watched_cell_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, authors and latest post of every watched cell, for geohash keys (``text``) and integer keys (``int``) of any size."""
+    rows = tables.tracked_cells(spark, folder).select("tracked_id", F.lower("geohash").alias("key"), "cell_int", "bits")
+    text = rows.where(F.col("key").rlike(G.VALID_KEY)).select(
+        "tracked_id", F.lit("text").alias("kind"), (F.length("key") * 5).alias("bits"), G.geohash_to_int("key").alias("cell")
+    )
+    fits = F.col("bits").between(1, 52) & (F.col("cell_int") >= 0) & F.expr("cell_int < shiftleft(1L, bits)")
+    integer = rows.where(fits).select("tracked_id", F.lit("int").alias("kind"), "bits", F.col("cell_int").alias("cell"))
+    watched = text.unionByName(integer)
+    activity = C.activity_in_cells(geo_posts(spark, folder, "user_id", "created_at"), watched)
+    return watched.join(activity, ["bits", "cell"]).select("tracked_id", "kind", "posts", "users", "last_at")

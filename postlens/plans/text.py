@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import has_emoji, tokens
 from postlens.functions.time import window_end, window_start
-from postlens.operators import quality, text
+from postlens.operators import quality, reposts, text
 from postlens.plans.common import posts
 from postlens.sources import tables
 
@@ -89,3 +89,13 @@ def arrival_window_word_counts(spark: SparkSession, folder: str, seconds: int =
         "word",
         "count",
     )
+
+
+def word_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word's share of a minute's tokens beside its share in the hour before: what is on the rise."""
+    return text.word_trends(text.windowed_word_counts(posts(spark, folder, "created_at", "text"), 60))
+
+
+def repost_cascades(spark: SparkSession, folder: str) -> DataFrame:
+    """How far and how long every reposted post spread."""
+    return reposts.cascades(reposts.repost_sources(posts(spark, folder, "created_at", "text")))
