@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from postlens.operators import similarity, text
 from postlens.operators.cells import points_in_boxes
 from postlens.operators.sampling import sample_without_replacement
 from postlens.plans.common import geo_posts, posts
-from postlens.session import scratch_root
+from postlens.session import scratch_dir, scratch_root
 from postlens.sources import datasets, tables
 
 
@@ -97,26 +98,43 @@ def emoji_affinity_reports(
     The pair totals feed every report, so they are computed once and checkpointed to the shared
     checkpoint folder (one row per distinct pair), which also cuts the lineage the reports share.
     """
-    raw = datasets.stored_pair_counts(spark, folder, pattern)
+    return print_reports(datasets.stored_pair_counts(spark, folder, pattern), seed, show)["top_affinity_plain"]
+
+
+def print_reports(raw: DataFrame, seed: int = DEFAULT_SEED, show: Callable[[str, DataFrame], None] | None = None) -> dict[str, DataFrame]:
+    """Print the schema of stored pair counts and the six reports on them; returns the reports by name."""
     raw.printSchema()
-    scratch_root(spark)
+    scratch_root(raw.sparkSession)
     totals = A.pair_totals(datasets.pair_count_rows(raw)).checkpoint()
     scores = A.affinity(totals)
     reports = {
-        "top pairs": A.top_pairs(totals),
-        "top words": A.top_words(A.word_pair_totals(totals)),
-        "sample of pairs in context": sample_without_replacement(
+        "top_pairs": A.top_pairs(totals),
+        "top_words": A.top_words(A.word_pair_totals(totals)),
+        "sample_pairs_in_context": sample_without_replacement(
             scores.select("word", "emoji", "emoji_count", "overall_count"), ["word", "emoji"], 10, seed
         ),
-        "top affinity, raw": A.top_affinity(scores),
-        "top affinity, supported": A.top_affinity(A.supported(scores)),
+        "top_affinity_raw": A.top_affinity(scores),
+        "top_affinity_supported": A.top_affinity(A.supported(scores)),
+        "top_affinity_plain": A.top_affinity(A.plain_words(A.supported(scores))),
     }
     printer = show or (lambda title, df: (print(title), df.show(truncate=False)))
     for title, report in reports.items():
-        printer(title, report)
-    flagship = A.top_affinity(A.plain_words(A.supported(scores)))
-    printer("top affinity, plain words", flagship)
-    return flagship
+        printer(title.replace("_", " "), report)
+    return reports
+
+
+def feed_folder_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The project end to end: store the feed's pair counts as one dataset per window, read the folder back, report on it.
+
+    Returns all reports but the sample as rows of ``report, rank`` and the reports' own columns. ``output`` is replaced.
+    """
+    stored = output or scratch_dir(spark, "pair_count_datasets")
+    counts = text.windowed_pair_counts(posts(spark, folder, "created_at", "text"), 60)
+    datasets.write_dataset_folder(counts, stored)
+    reports = print_reports(datasets.read_dataset_folder(spark, stored, pairs=True))
+    rows = [report.withColumn("report", F.lit(name)) for name, report in reports.items() if name != "sample_pairs_in_context"]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    return every.select("report", "rank", "word", "emoji", "emoji_count", "overall_count", "ratio")
 
 
 def affinity_from_statuses(spark: SparkSession, folder: str, pairing: str = "last") -> DataFrame:

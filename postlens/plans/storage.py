@@ -40,10 +40,11 @@ def sample_stored_word_counts(spark: SparkSession, folder: str, k: int = 10, see
     A row's position (its file and row index) identifies it, so identical rows are separate
     candidates and the draw does not depend on how the scan is split.
     """
-    scanned = tables.read_table(spark, folder, "stored_word_counts").select(
-        "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")
-    )
-    chosen = datasets.select_datasets(scanned, datasets.ANY_DATASET)
+    if path_exists(spark, tables.table_path(folder, "stored_word_counts")):
+        scanned = tables.read_table(spark, folder, "stored_word_counts").select("*", *datasets.place())
+        chosen = datasets.select_datasets(scanned, datasets.ANY_DATASET)
+    else:
+        chosen = datasets.read_dataset_folder(spark, f"{folder}/stored_word_counts", places=True)
     keyed = chosen.withColumn("__key", draw_key(seed, "__file", "__row"))
     picked = keyed.orderBy("__key", "__file", "__row").limit(k)
     return datasets.word_count_rows(picked)

@@ -13,12 +13,13 @@ works on any cluster store), and a single table that carries the dataset name in
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens import schemas
-from postlens.sources.files import path_exists
+from postlens.sources.files import child_names, path_exists
 from postlens.sources.tables import read_table, table_path
 
 ANY_DATASET = r".+\.parquet"
@@ -29,6 +30,11 @@ class NoDatasetsError(ValueError):
     """Raised when no stored dataset matches the requested name pattern."""
 
 
+def place() -> list[Column]:
+    """Where a row is stored: ``__file`` and ``__row``."""
+    return [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")]
+
+
 def _full_match(pattern: str) -> str:
     return rf"^(?:{pattern})\z"
 
@@ -59,14 +65,42 @@ def list_datasets(spark: SparkSession, folder: str, pattern: str = ANY_DATASET)
     return found
 
 
-def read_dataset_folder(spark: SparkSession, folder: str, pattern: str = ANY_DATASET, pairs: bool = False) -> DataFrame:
-    """Read the matching datasets of a folder as one table with a ``dataset`` column, keeping repeats."""
+def write_dataset_folder(counts: DataFrame, folder: str) -> None:
+    """Write window counts as one dataset per window, in the layout and under the names of the earlier jobs.
+
+    ``counts`` has ``window_start, window_ms, word, count`` and perhaps ``emoji``. All windows are written by one job,
+    and each folder then gets its name. ``folder`` belongs to these datasets: whatever it held before is replaced.
+    """
+    end = F.unix_millis("window_start") + F.col("window_ms")
+    # A time without zone is written as it is, so names are in UTC whatever the session's time zone.
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=end / 1000)
+    name = F.concat(F.lit("start"), F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z_window'"), F.col("window_ms"), F.lit("ms.parquet"))
+    word = F.col("word")
+    if "emoji" in counts.columns:
+        word = F.struct(F.col("word").alias("_1"), F.struct(F.col("emoji").alias("chars")).alias("_2"))
+    rows = counts.select(name.alias("dataset"), end.alias("_1"), F.col("window_ms").alias("_2"), word.alias("_3"), F.col("count").alias("_4"))
+    rows.hint("rebalance", "dataset").write.mode("overwrite").partitionBy("dataset").parquet(folder)
+    path = counts.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(counts.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    for written in child_names(counts.sparkSession, folder):
+        if written.startswith("dataset="):
+            fs.rename(path(f"{folder}/{written}"), path(f"{folder}/{unquote(written[len('dataset='):])}"))
+
+
+def read_dataset_folder(
+    spark: SparkSession, folder: str, pattern: str = ANY_DATASET, pairs: bool = False, places: bool = False
+) -> DataFrame:
+    """Read the matching datasets of a folder as one table with a ``dataset`` column, keeping repeats.
+
+    With ``places``, ``__file`` and ``__row`` tell where each row is stored.
+    """
     paths = list_datasets(spark, folder, pattern)
     schema = schemas.STORED_PAIR_COUNTS if pairs else schemas.STORED_WORD_COUNTS
     df = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
     name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+\.parquet[^/]*)/[^/]+$", 1)
     # File paths come encoded, so that a space is %20; a plus stands for itself.
-    return df.withColumn("dataset", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).select("dataset", "_1", "_2", "_3", "_4")
+    named = df.withColumn("dataset", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
+    return named.select("dataset", "_1", "_2", "_3", "_4", *(place() if places else []))
 
 
 def _stored(spark: SparkSession, folder: str, name: str, pattern: str, pairs: bool) -> DataFrame:

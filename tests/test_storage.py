@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.plans import storage
+from postlens.plans import affinity, storage
+from postlens.plans import text as text_plans
 from postlens.sources import datasets
 
 NAMES = [
@@ -138,3 +139,22 @@ def test_sample_of_stored_rows_fails_without_datasets(spark, workdir):
     )
     with pytest.raises(datasets.NoDatasetsError):
         storage.sample_stored_word_counts(spark, workdir)
+
+
+def test_one_dataset_per_window_and_reports_from_the_folder(spark, data_dir, workdir):
+    """Counts written window by window read back whole, a second run replaces them, and a sample reads the folder."""
+    folder, stored = f"{data_dir}/sf0.001", f"{workdir}/stored_pair_counts"
+    counts = text_plans.windowed_pair_counts(spark, folder)
+    for _ in range(2):
+        reports = affinity.feed_folder_reports(spark, folder, stored).collect()
+        back = datasets.pair_count_rows(datasets.read_dataset_folder(spark, stored, datasets.WINDOW_DATASET, pairs=True))
+        starts = back.selectExpr("emitted_at - make_dt_interval(0, 0, 0, window_ms / 1000) AS window_start", "window_ms", "word", "emoji", "count")
+        assert starts.exceptAll(counts).count() == 0 and counts.exceptAll(starts).count() == 0
+    names = {r.dataset for r in back.select("dataset").distinct().collect()}
+    assert len(names) == counts.select("window_start").distinct().count()
+    assert "start2025-03-14T12:01:00.000Z_window60000ms.parquet" in names
+    plain = affinity.emoji_affinity_reports(spark, workdir).collect()
+    assert [r[1:] for r in reports if r.report == "top_affinity_plain"] == [tuple(r) for r in plain]
+    assert {r.report for r in reports} <= {"top_pairs", "top_words", "top_affinity_raw", "top_affinity_supported", "top_affinity_plain"}
+    datasets.write_dataset_folder(text_plans.windowed_word_counts(spark, folder), f"{workdir}/stored_word_counts")
+    assert storage.sample_stored_word_counts(spark, workdir).distinct().count() == 10
