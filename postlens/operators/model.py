@@ -1,24 +1,20 @@
 """Predict the emoji a post's words are paired with, from its words: a model form of the affinity reports.
 
-Features are the post's tokens with every emoji code point removed (exact strings, empty leftovers
-dropped), hashed into a fixed-size term-frequency vector; the label is the emoji the pairing rule
-gives the post. A multinomial naive Bayes model learns, per emoji, how often each word occurs with it,
-which is the affinity table in probabilistic form. Training is one distributed aggregation; nothing but
-the model itself (labels x hash buckets) reaches the driver.
+Features are the post's tokens with every emoji code point removed (exact strings, empty leftovers dropped); the label
+is the emoji the pairing rule gives the post. The model is a multinomial naive Bayes, which is the affinity table in
+probabilistic form, and is kept as tables: how often each word occurs with each emoji, and one row per emoji. Words are
+scored by a join with the first. Only the second reaches the driver; an emoji is one of 4,096 code points.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.ml.functions import vector_to_array
 
 from postlens.functions.text import EMOJI_PATTERN, distinct_emoji, paired_emoji, tokens
 
-NUM_FEATURES = 1 << 16
+#: What is added to every word count, so that no word rules an emoji out.
+SMOOTHING = 1.0
 
 
 def labelled_posts(posts: DataFrame) -> DataFrame:
@@ -35,25 +31,44 @@ def split_holdout(rows: DataFrame, modulus: int = 5) -> tuple[DataFrame, DataFra
     return rows.where(~held), rows.where(held)
 
 
-def fit(train: DataFrame, smoothing: float = 1.0, num_features: int = NUM_FEATURES) -> PipelineModel:
-    indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep", stringOrderType="frequencyDesc")
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)
-    bayes = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing, modelType="multinomial")
-    return Pipeline(stages=[indexer, hashing, bayes]).fit(train)
-
-
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``status_id, label, predicted, score`` (score = the predicted emoji's posterior probability)."""
-    labels = model.stages[0].labels
-    scored = model.transform(rows)
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    named = to_label.transform(scored)
-    return named.select(
-        "status_id",
-        "label",
-        "predicted",
-        F.array_max(vector_to_array("probability")).alias("score"),
+def fit(train: DataFrame, path: str, smoothing: float = SMOOTHING) -> None:
+    """Count the words of ``train`` (``words, label``) per emoji, and save the model under ``path``."""
+    words = train.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
+    # A word seen n times with an emoji speaks for it by log((n + s) / s) more than a word never seen with it.
+    weights = words.select("word", "label", F.log((F.col("count") + smoothing) / smoothing).alias("weight"), "count")
+    weights.write.mode("overwrite").parquet(f"{path}/words")
+    written = train.sparkSession.read.parquet(f"{path}/words")
+    known = written.select("word").distinct().count()
+    of_label = written.groupBy("label").agg(F.sum("count").alias("n"))
+    labels = train.groupBy("label").agg(F.count("*").alias("posts")).join(of_label, "label", "left").select(
+        "label", F.log("posts").alias("prior"), F.log(F.coalesce("n", F.lit(0)) + smoothing * (known + 1)).alias("per_word")
     )
+    labels.coalesce(1).write.mode("overwrite").parquet(f"{path}/labels")
+
+
+def predict(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """``status_id, label, predicted, score`` (the predicted emoji's posterior probability) for ``status_id, words, label``.
+
+    Only emoji that share a word with a post are scored one by one; for all others the number of words decides.
+    """
+    labels = spark.read.parquet(f"{path}/labels")
+    listed = F.array(*[
+        F.struct(F.lit(r.prior).alias("prior"), F.lit(r.per_word).alias("per_word"), F.lit(r.label).alias("label")) for r in labels.orderBy("label").collect()
+    ])
+    words = rows.select("status_id", F.size("words").alias("n"), F.explode("words").alias("word"))
+    hits = words.join(spark.read.parquet(f"{path}/words"), "word").groupBy("status_id", "n", "label").agg(F.sum("weight").alias("weight"))
+    plain = F.col("prior") - F.col("n") * F.col("per_word")
+    found = hits.join(F.broadcast(labels), "label").groupBy("status_id").agg(
+        F.collect_list(F.struct((plain + F.col("weight")).alias("log"), "label", plain.alias("plain"))).alias("found")
+    )
+    others = F.transform(listed, lambda e: F.struct((e["prior"] - F.size("words") * e["per_word"]).alias("log"), e["label"].alias("label")))
+    scored = rows.join(found, "status_id", "left").withColumns({"others": others, "found": F.coalesce("found", F.array().cast(found.schema["found"].dataType))})
+    best = F.array_max(F.concat("others", F.transform("found", lambda e: F.struct(e["log"].alias("log"), e["label"].alias("label")))))
+    scored = scored.withColumn("best", best)
+    total = F.aggregate("others", F.lit(0.0), lambda all_, e: all_ + F.exp(e["log"] - F.col("best.log")))
+    # What was counted for these emoji as if they shared no word is taken back.
+    total = F.aggregate("found", total, lambda all_, e: all_ + F.exp(e["log"] - F.col("best.log")) - F.exp(e["plain"] - F.col("best.log")))
+    return scored.select("status_id", "label", F.col("best.label").alias("predicted"), F.least(F.lit(1.0), 1 / total).alias("score"))
 
 
 def accuracy(predictions: DataFrame, train: DataFrame) -> tuple[float, float]:

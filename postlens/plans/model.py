@@ -11,15 +11,11 @@ from postlens.session import scratch_dir, scratch_root
 
 def emoji_predictor(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Held-out predictions of the emoji predictor; the model is saved and accuracy is reported."""
-    rows = M.labelled_posts(posts(spark, folder, "text"))
-    train, held = M.split_holdout(rows)
-    train = train.persist()
-    model = M.fit(train)
-    path = model_path or scratch_dir(spark, "emoji_predictor")
-    model.write().overwrite().save(path)
     scratch_root(spark)
-    predictions = M.predict(model, held).checkpoint()
+    train, held = M.split_holdout(M.labelled_posts(posts(spark, folder, "text")).checkpoint())
+    path = model_path or scratch_dir(spark, "emoji_predictor")
+    M.fit(train, path)
+    predictions = M.predict(spark, path, held).checkpoint()
     acc, base = M.accuracy(predictions, train)
-    train.unpersist()
     print(f"emoji predictor: held-out accuracy {acc:.4f}, most-frequent-label baseline {base:.4f}; model at {path}")
     return predictions
