@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,8 +19,8 @@ def in_fold(id_col: str | Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(column.cast("string").cast("binary")), F.lit(folds)) == fold, F.lit(False))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> pd.DataFrame:
-    """At most ``most`` labelled rows of each class with their whole texts, as ``text, label`` on the driver.
+def sample_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> DataFrame:
+    """At most ``most`` labelled rows of each class with their whole texts: ``order, id, text, label``.
 
     Rows are taken in the order of a hash of the identifier, so a sample is random but the same each time.
     Rows without a text or a label are left out.
@@ -31,7 +34,23 @@ def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
         chosen = part if chosen is None else chosen.unionByName(part)
     # At most 2 x most small rows, so they can go to every task.
     rows = docs.where(F.length(text_col) > 0).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.join(F.broadcast(chosen), "id").orderBy(order, "id", "text").select("text", "label").toPandas()
+    return rows.join(F.broadcast(chosen), "id").select(order.alias("order"), "id", "text", "label")
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> pd.DataFrame:
+    """``text, label`` of ``sample_rows`` on the driver, in their order."""
+    return sample_rows(docs, labels, id_col, text_col, label_col, most).orderBy("order", "id", "text").select("text", "label").toPandas()
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[list[str], np.ndarray], object]) -> object:
+    """What ``fit(texts, labels)`` makes of ``sample_rows``, worked out in one task, so that only the model reaches the driver."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [batch for batch in batches if len(batch)]
+        rows = pd.concat(parts).sort_values(["order", "id", "text"]) if parts else pd.DataFrame({"text": [], "label": []})
+        yield pd.DataFrame({"model": [pickle.dumps(fit(rows["text"].tolist(), rows["label"].to_numpy()))]})
+
+    return pickle.loads(sample.repartition(1).mapInPandas(run, "model binary").first()["model"])
 
 
 def log_loss(score: np.ndarray, label: np.ndarray) -> float:

@@ -226,6 +226,10 @@ def _links(rows: DataFrame, size: int, percent: int) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(link, schema)
 
 
+#: Keys, of nine bytes each, that may be sent to every task.
+BROADCAST_KEYS = 1_000_000
+
+
 def _lists(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Index rows by list and length class, and the classes of each list in which possible partners meet."""
     length = F.shiftright("a", CLASS_BIT)
@@ -333,5 +337,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     stays = F.col("key") == F.col("first")
     # Equal rows share a key. Where one of them stays, the others still have to go.
     judged = judged.where(~stays | (F.col("n") > 1)).select(F.col("key").alias("judged_key"), stays.alias("one_stays")).checkpoint()
-    equal = docs.join(judged.where("one_stays"), key == F.col("judged_key"), "left_semi").dropDuplicates([id_col, text_col])
-    return docs.join(judged, key == F.col("judged_key"), "left_anti").unionByName(equal)
+    # While the keys that go are few enough for every task, whole documents need not be shuffled to find them.
+    listed = F.broadcast(judged) if judged.count() <= BROADCAST_KEYS else judged
+    rest = docs.join(listed, key == F.col("judged_key"), "left_anti")
+    repeated = judged.where("one_stays")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionByName(docs.join(repeated, key == F.col("judged_key"), "left_semi").dropDuplicates([id_col, text_col]))

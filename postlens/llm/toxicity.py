@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.labelled import Adam, training_sample
+from postlens.llm.labelled import Adam, fit_in_task, sample_rows
 
 BUCKETS, DIMENSIONS = 1 << 17, 8
 SHORTEST, LONGEST = 3, 5
@@ -104,7 +104,7 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 60, rate: float = 0.1
     softmax, bias = np.full(DIMENSIONS, 0.5, np.float32), np.array([-2.0], np.float32)
     if not docs or len(set(labels)) < 2:
         return ToxicityModel(vectors * 0, softmax, -4.0 if not labels.sum() else 0.0)
-    # Flat arrays of small numbers: the sample's n-grams are many, and this runs beside Spark's driver.
+    # Flat arrays of small numbers: the sample's n-grams are many, and they are all in one task.
     flat, sizes = array("i"), np.zeros(len(index), np.int32)
     for k, word in enumerate(index):
         before = len(flat)
@@ -165,5 +165,4 @@ def train_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_per_class: int = 1000
 ) -> ToxicityModel:
     """Fit on at most ``most_per_class`` labelled texts of each class. Without both classes every score is low."""
-    sample = training_sample(docs, labels, id_col, text_col, label_col, most_per_class)
-    return fit(sample["text"].tolist(), sample["label"].to_numpy())
+    return fit_in_task(sample_rows(docs, labels, id_col, text_col, label_col, most_per_class), fit)
