@@ -135,11 +135,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pd.Series(out, dtype=object)
 
     value = ["kind", "value"]
-    rows = texts.select("id", "key", F.pandas_udf(find, SPANS)("text").alias("found")).checkpoint()
+    rows = texts.select("id", "key", F.pandas_udf(find, SPANS)("text").alias("found"), "text")
+    # Later steps read only texts that hold an identifier, so only these are kept and shuffled.
+    rows = rows.select("id", "key", "found", F.when(F.size("found") > 0, F.col("text")).alias("text")).checkpoint()
+    holding = rows.where("text IS NOT NULL").select("key", "text")
     held = rows.select("key", F.inline("found")).groupBy("key", *value).agg(F.min("around").alias("around"))
     often = held.groupBy(*value).agg(F.count("*").alias("n_value")).where(F.col("n_value") >= SUPPORT)
     holders = held.join(often, value).checkpoint()
-    listed = texts.join(holders.groupBy("key").agg(F.collect_list(F.struct(*value, "around")).alias("values")), "key").dropDuplicates(["key"])
+    listed = holding.join(holders.groupBy("key").agg(F.collect_list(F.struct(*value, "around")).alias("values")), "key").dropDuplicates(["key"])
     terms = listed.select("values", F.explode(F.pandas_udf(list_terms, "array<struct<term:string,near:long>>")("text")).alias("t"))
     met = terms.select("t.*", F.inline("values")).groupBy(*value, "term", F.xxhash64("around", "near").alias("surroundings")).agg(F.count("*").alias("n"))
     ties = met.groupBy(*value, "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("surroundings")).where(F.col("surroundings") >= SUPPORT)
@@ -153,12 +156,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     told = holders.join(telling, value).groupBy("key", "term").agg(F.max("disclosure").alias("disclosure")).groupBy("key").agg(
         F.collect_list(F.struct("term", "disclosure")).alias("told"))
-    added = texts.join(told, "key").dropDuplicates(["key"]).select(
+    added = holding.join(told, "key").dropDuplicates(["key"]).select(
         "key", F.pandas_udf(places, "array<struct<kind:string,start:int,end:int,disclosure:double>>")("text", "told").alias("terms"))
     names = F.array(*map(F.lit, KINDS))
     base = F.transform("found", lambda s: F.struct(
         F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(None).cast("double").alias("disclosure")))
-    joined = rows.join(added, "key", "left")
+    joined = rows.drop("text").join(added, "key", "left")
     return joined.select(F.col("id").alias(id_col), F.when(F.col("terms").isNull(), base).otherwise(F.concat(base, "terms")).alias("spans"))
 
 
