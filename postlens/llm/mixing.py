@@ -20,6 +20,8 @@ from postlens.session import scratch_root
 WORD = r"[^\x20\x09-\x0D]+"
 #: Undecided documents that meet in one task, and buckets that meet in the next level.
 BUCKET_DOCS, FAN_IN = 20_000, 256
+#: Roundings of a source's last documents, of which the one nearest to its target counts.
+TRIES = 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_repeats: float = 3) -> DataFrame:
@@ -75,11 +77,16 @@ def _round_level(rows: DataFrame, seed: int, level: int, last: bool) -> DataFram
     def settle(group: pd.DataFrame) -> pd.DataFrame:
         # Long documents first: the one that stays open is then short.
         group = group.sort_values(["size", "draw", "row_id"], ascending=[False, True, True], kind="stable")
-        rng = np.random.default_rng([seed, level, int(group["bucket"].iloc[0]), int(group["draw"].iloc[0]) & 0xFFFFFFFF])
-        chance = round_pairs(group["chance"].to_numpy(), group["size"].to_numpy(float), rng)
-        if last:
-            chance = np.where((chance > 0) & (chance < 1), rng.random(len(chance)) < chance, chance)
-        return group.assign(chance=chance)
+        wanted, size = group["chance"].to_numpy(), group["size"].to_numpy(float)
+        rounded = []
+        for k in range(TRIES if last else 1):
+            rng = np.random.default_rng([seed, level, int(group["bucket"].iloc[0]), int(group["draw"].iloc[0]) & 0xFFFFFFFF, k])
+            chance = round_pairs(wanted, size, rng)
+            if last:
+                # One document may be left between 0 and 1. In a small source it can weigh much.
+                chance = np.where((chance > 0) & (chance < 1), rng.random(len(chance)) < chance, chance)
+            rounded.append(chance)
+        return group.assign(chance=min(rounded, key=lambda chance: abs(((chance - wanted) * size).sum())))
 
     return rows.groupBy("source", "bucket").applyInPandas(settle, rows.schema)
 
