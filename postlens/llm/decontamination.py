@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.words import alphanumeric_words
+from postlens.session import scratch_root
 
 WINDOW_WORDS = 10
 #: Words of test items that one search holds in memory; a larger benchmark is searched in several passes.
@@ -113,19 +114,22 @@ def benchmark_hits(
     ``spans`` holds ``(first word, word after the last)`` pairs, merged where they touch; ``items`` is sorted
     as strings. Null and empty texts have no words and no hits, on either side. An item repeated under one id
     counts once. A benchmark of more than ``pass_words`` words is searched pass by pass, and the spans of
-    one text are then joined by the document's identifier and text digest.
+    one row are then joined by a number that it is given, so that equal rows stay apart.
     """
-    found = [
-        docs.select(F.col(id_col).alias("id"), text_col).select("id", F.xxhash64(text_col).alias("digest"), _search(docs, text_col, items, window).alias("hit"))
-        for items in _passes(benchmark, item_col, item_text_col, pass_words)
-    ]
+    passes = list(_passes(benchmark, item_col, item_text_col, pass_words))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
+    if len(passes) > 1:
+        # Written once, so that every pass sees the same number for a row.
+        scratch_root(docs.sparkSession)
+        rows = rows.checkpoint()
+    found = [rows.select("id", "row", _search(docs, "text", items, window).alias("hit")) for items in passes]
     spans = F.arrays_zip(F.col("hit.starts").alias("start"), F.col("hit.ends").alias("end"))
     if len(found) == 1:
         return found[0].select(F.col("id").alias(id_col), "hit.n_words", spans.alias("spans"), "hit.items")
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
-    joined = every.select("id", "digest", "hit.n_words", spans.alias("spans"), "hit.items").groupBy("id", "digest").agg(
+    joined = every.select("id", "row", "hit.n_words", spans.alias("spans"), "hit.items").groupBy("id", "row").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),

@@ -193,3 +193,11 @@ def test_parity_bitmaps_never_rule_out_partners():
             found = near_duplicates.possible_partners([len(s) for s in sets], [near_duplicates.parity_bits(s) for s in sets], percent)
             assert found[:2].all()
             assert n < 60 or not found[2]
+
+
+@pytest.mark.parametrize("pass_words", [decontamination.PASS_WORDS, 2])
+def test_equal_rows_stay_apart_however_large_the_benchmark(spark, pass_words):
+    docs = table(spark, ["a b c", "d"]).union(table(spark, ["a b c"]))
+    benchmark = spark.createDataFrame([("x", "a b"), ("y", "b c"), ("z", "q r")], "item_id string, text string")
+    got = decontamination.benchmark_hits(docs, benchmark, pass_words=pass_words).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_words, r["items"]) for r in got] == [(0, 3, ["x", "y"])] * 2 + [(1, 1, [])]
