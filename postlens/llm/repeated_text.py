@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 
 from postlens.llm.suffix_array import suffix_array
 from postlens.llm.words import mix
-from postlens.session import scratch_root
+from postlens.session import scratch_dir, scratch_root
 
 GRAM, PIECE = 32, 64
 #: Bytes whose suffixes are sorted together, unless one group alone has more.
 SORTED_BYTES = 1 << 17
-PLACE_BITS = 27
+#: Windows of a text whose anchors are searched together; longer texts take several turns.
+TOGETHER = 1 << 22
+#: A gram is common if its anchors make up more than one in ``SHARE`` of all, so fewer than ``SHARE`` grams are.
+SHARE = 1000
 
 
 def as_bytes(text: str | None) -> bytes:
@@ -52,8 +55,12 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """``gram, anchor, first, last``: for each anchor its fingerprint, its place, and the starts of the windows that pick it."""
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 4
+    if len(data) - length >= TOGETHER:
+        turns = range(0, len(data) - length + 1, TOGETHER)
+        gram, *places = zip(*[anchors(data[t : t + TOGETHER + length - 1], length) for t in turns])
+        return np.concatenate(gram), *[np.concatenate([p + t for p, t in zip(column, turns)]) for column in places]
     prints = gram_prints(np.frombuffer(data, np.uint8))
-    low = np.uint64((1 << PLACE_BITS) - 1)
+    low = np.uint64((1 << (TOGETHER + length).bit_length()) - 1)
     # The place in the low bits makes the minimum tell where it lies, and the leftmost of equal grams win.
     least, span, size = (prints & ~low) | np.arange(len(prints), dtype=np.uint64), length - GRAM + 1, 1
     while 2 * size <= span:
@@ -86,6 +93,17 @@ def _stretches(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("key", "text").mapInArrow(find, "key long, gram long, stretch long, places long")
 
 
+def _of_repeated_grams(stretches: DataFrame) -> DataFrame:
+    """The stretches whose anchor occurs again; ``differ`` tells whether all stretches of the anchor are equal."""
+    grams = stretches.groupBy("gram").agg(F.min("stretch").alias("least"), F.max("stretch").alias("most"), F.count("*").alias("n")).where("n > 1")
+    grams = grams.select("gram", (F.col("least") != F.col("most")).alias("differ"), "n").checkpoint()
+    common = F.col("n") > stretches.count() / SHARE
+    # The few common grams go to all tasks, so that none of them crowds one.
+    often = F.broadcast(grams.where(common).drop("n"))
+    seldom = stretches.join(often, "gram", "left_anti").join(grams.where(~common).drop("n"), "gram")
+    return stretches.join(often, "gram").unionByName(seldom)
+
+
 def _places(column: str = "places") -> list[Column]:
     anchor = F.shiftright(column, 32)
     first = anchor - F.shiftright(column, 16).bitwiseAND(0xFFFF)
@@ -185,17 +203,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     bytes. ``kept`` is binary, as a cut can fall inside a character. Null counts as empty; texts shorter than
     ``length`` stay whole. Repeated rows are repeated texts, also under one identifier.
     """
-    scratch_root(docs.sparkSession)
+    spark = docs.sparkSession
+    scratch_root(spark)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = scratch_dir(spark, f"repeated_text/{name}")
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).select("id", F.xxhash64("id", "text").alias("key"), "text")
-    stretches = _stretches(texts, length)
-    grams = stretches.groupBy("gram").agg(F.min("stretch").alias("least"), F.max("stretch").alias("most"), F.count("*").alias("n"))
-    again = grams.where("n > 1").select("gram", (F.col("least") != F.col("most")).alias("differ"))
-    shared = stretches.join(again, "gram").checkpoint()
+    stretches = stored(_stretches(texts, length), "stretches")
+    shared = stored(_of_repeated_grams(stretches), "shared")
     one = F.min(F.struct("key", "places")).alias("one")
-    distinct = shared.groupBy("gram", "stretch").agg(one, F.count("*").alias("n"), F.first("differ").alias("differ")).checkpoint()
+    distinct = stored(shared.groupBy("gram", "stretch").agg(one, F.count("*").alias("n"), F.first("differ").alias("differ")), "distinct")
     wanted = distinct.where("differ").select("gram", "stretch", "one.*").groupBy("key").agg(
         F.collect_list(F.struct("gram", "stretch", *_places())).alias("wanted"))
-    sources = texts.join(wanted, "key").select("text", "wanted")
+    # With the same columns as in the last join, whole texts are shuffled once for both.
+    sources = texts.join(wanted, "key").select("id", "text", "wanted")
     settled = _settle(_pieces(sources, length), length).groupBy("gram", "stretch").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts"))
     whole = distinct.where("n > 1").select("gram", "stretch", F.lit(None).cast("array<int>").alias("starts"))
     partly = settled.join(whole, ["gram", "stretch"], "left_anti")

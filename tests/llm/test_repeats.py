@@ -50,6 +50,17 @@ def test_remove_repeats(spark, length):
         assert row.n_bytes - sum(s.end - s.start for s in row.spans) == len(row.kept)
 
 
+def test_long_texts_take_several_turns(monkeypatch):
+    rng = random.Random(3)
+    text = bytes(rng.choice(b"abcd") for _ in range(5000))
+    gram, anchor, first, last = repeated_text.anchors(text, 60)
+    monkeypatch.setattr(repeated_text, "TOGETHER", 700)
+    parts = repeated_text.anchors(text, 60)
+    picked = lambda first, last, values: [v for f, l, v in zip(first, last, values) for _ in range(f, l + 1)]
+    assert len(parts[0]) > len(gram) and parts[2][0] == 0 and parts[3][-1] == len(text) - 60
+    assert picked(*parts[2:], parts[1]) == picked(first, last, anchor) and picked(*parts[2:], parts[0]) == picked(first, last, gram)
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "abc " * 5 + "0123456789" * 30)] * 2 + [(2, None)], "doc_id long, text string")
     assert [(r.doc_id, len(r.kept)) for r in repeated_text.remove_repeats(docs).orderBy("doc_id").collect()] == [(1, 0), (1, 0), (2, 0)]
