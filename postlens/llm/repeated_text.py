@@ -6,7 +6,8 @@
 2. Stretches that are equal as a whole are repeated as a whole; one pass over their fingerprints settles these.
 3. Where stretches share an anchor but differ, the bytes decide. They are cut into pieces of a few windows
    that have most of their bytes in common; pieces that agree in these meet in one task, which sorts their suffixes
-   (``suffix_array``). Equal windows are neighbours in that order, and a full comparison confirms them.
+   (``suffix_array``). Equal windows are neighbours in that order, and a full comparison confirms them. What all
+   pieces of a group share is compared once and sorted as a short mark.
 4. Every document loses the union of its repeated windows.
 """
 
@@ -28,6 +29,8 @@ from postlens.session import scratch_dir, scratch_root
 GRAM, PIECE = 32, 64
 #: Bytes whose suffixes are sorted together, unless one group alone has more.
 SORTED_BYTES = 1 << 17
+#: Bytes of a mark: enough for four to the power of eleven different ones.
+MARK = 12
 #: Windows of a text whose anchors are searched together; longer texts take several turns.
 TOGETHER = 1 << 22
 #: A gram is common if its anchors make up more than one in ``SHARE`` of all, so fewer than ``SHARE`` grams are.
@@ -126,11 +129,27 @@ def _pieces(rows: DataFrame, length: int) -> DataFrame:
                         right = w["anchor"] - piece * size
                         start, end = max(w["first"], right - size + 1), min(w["last"], right)
                         core = data[right : right - size + 1 + length]
-                        out.append((_digest(core), w["gram"], w["stretch"], start - w["first"], data[start : end + length]))
+                        out.append((_digest(core), w["gram"], w["stretch"], start - w["first"], right - start, data[start : end + length]))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], kind) for k, kind in enumerate(
-                (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names=["core", "gram", "stretch", "offset", "bytes"])
+                (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))], names=["core", "gram", "stretch", "offset", "core_at", "bytes"])
 
-    return rows.mapInArrow(cut, "core long, gram long, stretch long, offset int, bytes binary")
+    return rows.mapInArrow(cut, "core long, gram long, stretch long, offset int, core_at int, bytes binary")
+
+
+def shortened(pieces: list[tuple[bytes, int]], core: int) -> list[bytes]:
+    """Pieces with a short mark in place of the ``core`` bytes from the given place on, one mark for each different core.
+
+    All windows of a piece hold its core whole, and equal windows hold it in the same place, so equal windows stay
+    equal and others differ. Marks are made of bytes that UTF-8 never has.
+    """
+    marks: dict[bytes, bytes] = {}
+    short = []
+    for data, at in pieces:
+        if (mark := marks.get(own := data[at : at + core])) is None:
+            number = len(marks)
+            mark = marks[own] = bytes([0xFF, *(0xF8 + (number >> 2 * k & 3) for k in range(MARK - 1))])
+        short.append(data[:at] + mark + data[at + core :])
+    return short
 
 
 def repeated_starts(pieces: list[bytes], length: int) -> list[list[int]]:
@@ -156,6 +175,7 @@ def _settle(pieces: DataFrame, length: int) -> DataFrame:
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         core, group, ready, size, out = None, {}, [], 0, []
+        inner = length - min(PIECE, length // 3) + 1
 
         def flush() -> pa.RecordBatch:
             rows, out[:] = [*out], []
@@ -163,14 +183,15 @@ def _settle(pieces: DataFrame, length: int) -> DataFrame:
                 (pa.int64(), pa.int64(), pa.list_(pa.int32())))], names=["gram", "stretch", "starts"])
 
         def settle_ready() -> None:
-            for (_, owners), starts in zip(ready, repeated_starts([data for data, _ in ready], length) if ready else []):
+            pieces = shortened([(data, at) for data, (at, _) in ready], inner)
+            for (_, (_, owners)), starts in zip(ready, repeated_starts(pieces, length - inner + MARK) if ready else []):
                 if starts and len(owners) == 1:
                     out.append((*owners[0][:2], [owners[0][2] + s for s in starts]))
             ready.clear()
 
         def close() -> int:
             # A piece that several stretches have is repeated as a whole, and still has to meet the others.
-            for data, owners in group.items():
+            for data, (_, owners) in group.items():
                 if len(owners) > 1:
                     out.extend((gram, stretch, list(range(offset, offset + len(data) - length + 1))) for gram, stretch, offset in owners)
             if len(group) < 2:
@@ -179,14 +200,14 @@ def _settle(pieces: DataFrame, length: int) -> DataFrame:
             return sum(map(len, group))
 
         for batch in batches:
-            for key, gram, stretch, offset, data in zip(*[batch.column(c).to_pylist() for c in ("core", "gram", "stretch", "offset", "bytes")]):
+            for key, gram, stretch, offset, at, data in zip(*[batch.column(c).to_pylist() for c in ("core", "gram", "stretch", "offset", "core_at", "bytes")]):
                 if key != core:
                     size += close()
                     core, group = key, {}
                     if size >= SORTED_BYTES:
                         settle_ready()
                         size = 0
-                group.setdefault(data, []).append((gram, stretch, offset))
+                group.setdefault(data, (at, []))[1].append((gram, stretch, offset))
             yield flush()
         close()
         settle_ready()
