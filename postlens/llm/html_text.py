@@ -2,8 +2,9 @@
 
 Every element gets a density: its characters per tag, raised where few of them are link text. An element's
 density sum adds up those of its children; the element with the largest sum lies in the article, but can be one
-section, list or table row of it. The article is the ``article`` or ``main`` element around it or, on pages without, the
-widest element in which other parts are dense too. Dense means at or above the lowest density on the way
+section, list or table row of it. The article is the outermost ``article`` element around it, else the ``main`` element
+or, on pages without, the widest element in which other parts are dense too. What stands beside an ``article`` is not
+part of it, except for its headline. Dense means at or above the lowest density on the way
 from the body to the first element. Link-heavy parts of the article that are less dense are left out.
 """
 
@@ -25,7 +26,12 @@ SKIPPED = frozenset("head script style noscript template nav footer aside form b
 MARKED = re.compile(
     r"(?:^|\s)widget(?:$|[\s_-])|(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|popup|modal|newsletter|subscribe|menu|nav\w*|breadcrumbs?|"
     r"sidebar|footer|comments?|disqus|replies|related|share|social|search|login)(?:$|[\s_-])", re.I)
-#: Of these, the ones that can be longer than the article they follow.
+#: Names that begin with a word of page furniture but go on with another subject, as in ``share-price`` or
+#: ``search-results``. Such an element is furniture only if it is mostly links.
+DOUBTFUL = re.compile(
+    r"(?:menu|notice|banner|related|share|social|search)[_-](?!(?:bar|box|buttons?|links?|icons?|tools?|list|items?|posts?|articles?|stories|form|block|section|container|"
+    r"wrap(?:per)?|inner|area|widget|content|reading|more|news|media|follow|info|warning|text|message|title|header|input|field|toggle|this|on|via|\d+)(?:$|[_-]))[a-z]+(?:[_-][a-z]+)*", re.I)
+#: Of the marked ones, those that can be longer than the article they follow.
 REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
 #: The elements that pages use for their main text.
 ARTICLES = frozenset(["article", "main"])
@@ -82,7 +88,7 @@ class Page:
     def _hide_marked(self) -> None:
         """Hide marked elements, except those around the article: layouts are named after the sidebar beside it, too."""
         n = len(self.names)
-        linked, plain, titles = [False] * n, [0] * n, [name == "h1" and not h for name, h in zip(self.names, self.hidden)]
+        linked, plain, links, titles = [False] * n, [0] * n, [0] * n, [name == "h1" and not h for name, h in zip(self.names, self.hidden)]
         # Only the first one: each reader comment can be an article of its own.
         if (first := next((k for k in range(n) if self.names[k] in ARTICLES and not self.hidden[k]), None)) is not None:
             titles[first] = True
@@ -92,13 +98,15 @@ class Page:
             linked[k] = linked[self.parents[k]] or self.names[k] == "a"
             inside[k] = inside[self.parents[k]] or self.names[k] in ARTICLES
         for element, _, text in self.texts:
-            plain[element] += 0 if linked[element] else len(text.strip())
+            (links if linked[element] else plain)[element] += len(text.strip())
         for k in range(n - 1, 0, -1):
             plain[self.parents[k]] += plain[k]
+            links[self.parents[k]] += links[k]
             titles[self.parents[k]] |= titles[k]
         for k in range(1, n):
             most = inside[k] and 2 * plain[k] > plain[0] and not REPLIES.search(self.marked.get(k, ""))
-            self.hidden[k] |= self.hidden[self.parents[k]] or k in self.marked and not titles[k] and not most
+            subject = plain[k] >= links[k] and not MARKED.search(DOUBTFUL.sub("", self.marked.get(k, "")))
+            self.hidden[k] |= self.hidden[self.parents[k]] or k in self.marked and not (titles[k] or most or subject)
         self.texts = [t for t in self.texts if not self.hidden[t[0]]]
 
     def _path(self, here: int) -> Iterator[str]:
@@ -152,7 +160,7 @@ def _article(page: Page, density: list[float], linked: list[float], best: int, t
     path = [best]
     while page.parents[path[-1]] >= 0:
         path.append(page.parents[path[-1]])
-    if named := [k for k in path if page.names[k] in ARTICLES]:
+    if named := [k for k in path if page.names[k] == "article"] or [k for k in path if page.names[k] == "main"]:
         return named[-1]
     around, widest = set(path), 0
     places = {k: n for n, k in enumerate(path)}
@@ -162,6 +170,25 @@ def _article(page: Page, density: list[float], linked: list[float], best: int, t
     return path[widest]
 
 
+def _headline(page: Page, article: int) -> int | None:
+    """The ``h1`` that stands before an article without one, in the same ``main`` element."""
+    main = article
+    while main >= 0 and page.names[main] != "main":
+        main = page.parents[main]
+    if main < 0:
+        return None
+    titles, inside = [], [False] * len(page.names)
+    inside[main] = True
+    for k in range(main + 1, len(page.names)):
+        inside[k] = inside[page.parents[k]]
+        if inside[k] and page.names[k] == "h1" and not page.hidden[k]:
+            titles.append(k)
+    before = [k for k in titles if k < article]
+    # Elements are numbered in page order, so those of the article follow it without a gap.
+    end = next((k for k in range(article + 1, len(page.names)) if page.parents[k] < article), len(page.names))
+    return before[-1] if before and not any(article < k < end for k in titles) else None
+
+
 def main_text(source: str | None) -> str:
     """Blocks of the article, one a line. Empty if the page has no text outside its boilerplate."""
     page = Page(source or "")
@@ -174,7 +201,11 @@ def main_text(source: str | None) -> str:
     best = _article(page, density, linked, best, threshold)
     inside = [False] * len(sums)
     inside[best] = True
-    for k in range(best + 1, len(sums)):
+    if page.names[best] == "article" and (headline := _headline(page, best)):
+        inside[headline] = True
+    for k in range(1, len(sums)):
+        if inside[k]:
+            continue
         links = linked[k] > 0.5 and density[k] < threshold and page.names[k] not in INLINE
         inside[k] = inside[page.parents[k]] and not page.hidden[k] and not links
     blocks: dict[int, list[str]] = {}

@@ -57,6 +57,25 @@ def test_layouts_named_after_boilerplate_keep_their_article():
     assert html_text.main_text(f"<div>{parts}</div>{around}").count("\n") == 4
 
 
+def test_only_the_article_of_a_page():
+    body = "".join(f"<p>Paragraph {k} tells of a river, its mills and the people who worked there.</p>" for k in range(6))
+    wanted = html_text.main_text(f"<article>{body}</article>").split("\n")
+    after = "<section><h2>Read next</h2><p>Another story altogether, told in a line or two of plain text.</p></section>"
+    assert html_text.main_text(f"<main><article>{body}</article>{after}</main>").split("\n") == wanted
+    assert html_text.main_text(f"<main><h1>Mills</h1><article>{body}</article>{after}</main>").split("\n") == ["Mills", *wanted]
+    assert html_text.main_text(f"<main><h1>Site</h1><article><h1>Mills</h1>{body}</article>{after}</main>").split("\n") == ["Mills", *wanted]
+
+
+def test_names_that_only_begin_like_page_furniture():
+    body = "<p>The company was founded by two brothers.</p>" * 4
+    page = lambda name, inner: html_text.main_text(f'<article>{body}<section class="{name}">{inner}</section></article>').count("\n") == 4
+    for name in ("share-price", "search-results", "chart share-price", "related-work", "menu-planning", "notice-period"):
+        assert page(name, "Up by two per cent.") and not page(name, "<a href=/>One</a> <a href=/>Two</a> or")
+    for name in ("share", "share-buttons", "search-form", "related-posts", "cookie-notice", "ad share-price", "social", "newsletter-signup", "comments"):
+        assert not page(name, "Up by two per cent.")
+
+
+
 def test_pages_keep_their_columns(spark):
     out = html_text.extract_main_text(table(spark, ["<p>a</p>", None]), "text", "body").orderBy("doc_id")
     assert [r.body for r in out.collect()] == ["a", ""] and out.columns[:4] == ["doc_id", "text", "found", "score"]
