@@ -80,3 +80,31 @@ def test_area_cover_int_names_the_same_cells(spark, folder):
     spelled = lambda code: "".join(DIGITS[code >> 5 * k & 31] for k in reversed(range(4)))
     got = {(r.area_id, spelled(r.cell_int)) for r in cells.area_cover_int(spark, folder, 20).collect()}
     assert got == {(r.area_id, r.cell) for r in cells.area_cover(spark, folder, 4).collect()}
+
+
+def halved_box(key, bits):
+    """Latitude and longitude range of an integer cell key, by halving: the first bit and every other one is longitude."""
+    lat, lon = [-90.0, 90.0], [-180.0, 180.0]
+    for k in range(bits):
+        side = lat if k % 2 else lon
+        side[1 - (key >> (bits - 1 - k) & 1)] = sum(side) / 2
+    return lat[0], lon[0], lat[1], lon[1]
+
+
+def test_boxes_of_integer_keys(spark, folder):
+    rows = cells.cell_bounds_int(spark, folder).collect()
+    assert rows
+    for r in rows:
+        assert (r.min_lat, r.min_lon, r.max_lat, r.max_lon) == pytest.approx(halved_box(r.cell_int, r.bits), abs=1e-9)
+
+
+def test_centres_of_cells(spark, folder):
+    rows = cells.cell_centres(spark, folder).collect()
+    assert rows and sum(r.posts for r in rows) == samples.geotagged_statuses(spark, folder).count()
+    for r in rows:
+        key = 0
+        for letter in r.cell:
+            key = key << 5 | DIGITS.index(letter)
+        low_lat, low_lon, high_lat, high_lon = halved_box(key, 25)
+        expected = (low_lat + high_lat) / 2, (low_lon + high_lon) / 2, (high_lat - low_lat) / 2, (high_lon - low_lon) / 2
+        assert (r.lat, r.lon, r.lat_err, r.lon_err) == pytest.approx(expected, abs=1e-9)
