@@ -78,9 +78,9 @@ def add_affinity_changes(
             # Readers may still hold the latest changes; those of the compaction before, if made in this run, can go.
             while made and made[0] <= settled:
                 delete_folder(spark, f"{table}/changes/{made.pop(0)}")
-        new = first_deliveries(spark, batch, batch_id, f"{table}/statuses").withColumn("hour_start", window_start("received_at", 3600))
-        pairs = word_emoji_pairs(new, keep=("hour_start",))
-        pairs.groupBy(KEY).agg(F.count("*").alias("added")).write.mode("overwrite").parquet(f"{table}/changes/{batch_id}")
+        with first_deliveries(spark, batch, batch_id, f"{table}/statuses") as new:
+            pairs = word_emoji_pairs(new.withColumn("hour_start", window_start("received_at", 3600)), keep=("hour_start",))
+            pairs.groupBy(KEY).agg(F.count("*").alias("added")).write.mode("overwrite").parquet(f"{table}/changes/{batch_id}")
         made.append(batch_id)
 
     posts = feed.select("status_id", "created_at", "received_at", "text")

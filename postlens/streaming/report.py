@@ -38,17 +38,18 @@ def stream_run_report(
         if newest is None:
             return
         marked = arrival_watermarks(batch, DELAY_SECONDS, newest_micros=before)
-        first = first_deliveries(spark, marked, batch_id, f"{checkpoint}/ids").withColumn("window_start", window_start("created_at", seconds))
-        late = F.coalesce(window_end("window_start", seconds) <= F.col("watermark"), F.lit(False))
-        posts = first.select("window_start", "status_id", late.alias("late"), (~late & F.col("tagged")).alias("shown"))
-        draws = [
-            F.min(F.when(F.col("shown"), F.struct(draw_key(seed, "status_id", draw=d).alias("key"), "status_id"))).alias(name)
-            for d, name in enumerate(drawn, 1)
-        ]
-        parts = posts.groupBy("window_start").agg(
-            F.count_if(~F.col("late")).alias("counted"), F.count_if("late").alias("late"), F.count_if("shown").alias("geotagged"), *draws
-        )
-        parts.write.mode("overwrite").parquet(f"{table}/{batch_id}/newest={newest}")
+        with first_deliveries(spark, marked, batch_id, f"{checkpoint}/ids") as new:
+            first = new.withColumn("window_start", window_start("created_at", seconds))
+            late = F.coalesce(window_end("window_start", seconds) <= F.col("watermark"), F.lit(False))
+            posts = first.select("window_start", "status_id", late.alias("late"), (~late & F.col("tagged")).alias("shown"))
+            draws = [
+                F.min(F.when(F.col("shown"), F.struct(draw_key(seed, "status_id", draw=d).alias("key"), "status_id"))).alias(name)
+                for d, name in enumerate(drawn, 1)
+            ]
+            parts = posts.groupBy("window_start").agg(
+                F.count_if(~F.col("late")).alias("counted"), F.count_if("late").alias("late"), F.count_if("shown").alias("geotagged"), *draws
+            )
+            parts.write.mode("overwrite").parquet(f"{table}/{batch_id}/newest={newest}")
 
     posts = feed.select("status_id", "created_at", "received_at", F.col("geo").isNotNull().alias("tagged"))
     wait(run(posts.writeStream.option("checkpointLocation", f"{checkpoint}/progress").foreachBatch(write), trigger))
