@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,7 @@ def test_words_far_from_the_identifier_they_give_away(spark):
 @pytest.mark.parametrize("common", [1, 5, 10**9])
 def test_every_word_and_pair_has_its_own_count(spark, monkeypatch, common):
     monkeypatch.setattr(lm_scoring, "COMMON", common)
+    monkeypatch.setattr(lm_scoring, "BUCKET_WORDS", 1000)
     rng = random.Random(6)
     texts = [" ".join(f"w{int(rng.paretovariate(0.3)) % 10**6}" for _ in range(80)) for _ in range(60)] + ["W1 w1 w1", None]
     cut = [(t or "").lower().split() for t in texts]
@@ -172,6 +174,25 @@ def test_every_word_and_pair_has_its_own_count(spark, monkeypatch, common):
         assert [row.target_loss, row.background_loss] == pytest.approx([loss(text, m, s) for m, s in zip(models, scales)])
 
 
+def test_target_may_be_marked_among_the_documents(spark):
+    docs = table(spark, [f"a{k % 7} b{k % 5} c{k % 3} d{k}" for k in range(60)] + [None, ""])
+    marked = lm_scoring.cross_entropy_difference(docs, F.col("doc_id") % 3 == 0).orderBy("doc_id").collect()
+    apart = lm_scoring.cross_entropy_difference(docs, docs.where("doc_id % 3 = 0")).orderBy("doc_id").collect()
+    assert [r.n_words for r in marked] == [r.n_words for r in apart] == [4] * 60 + [0, 0]
+    assert [r.difference for r in marked[:60]] == pytest.approx([r.difference for r in apart[:60]])
+
+
+def test_pairs_travel_in_few_bytes():
+    rng = random.Random(9)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 10**5}" for _ in range(500)) for _ in range(200)]
+    batch = pa.RecordBatch.from_pydict({"id": range(200), "text": texts, "target": [False] * 200, "background": [True] * 200})
+    (block,) = lm_scoring._blocks(iter([batch]))
+    none = np.zeros(0, np.uint64)
+    rows = lm_scoring._pack(block, lm_scoring.Models(1, [0, 0], none, np.zeros((0, 2), np.int64), none), 8)
+    assert len(block.words) == 100_000 and len(rows.pop("bucket")) == 8
+    assert sum(len(part) for column in rows.values() for part in column) < 14 * len(block.words)
+
+
 @pytest.mark.parametrize("label", ["toxic", "quality"])
 def test_classifiers_hold_out(spark, data_dir, label):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
