@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.llm import decontamination, exact_dedup, mixing, near_duplicates
+from postlens.llm import counters, decontamination, exact_dedup, mixing, near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, id string, row int"
 
@@ -201,3 +201,12 @@ def test_equal_rows_stay_apart_however_large_the_benchmark(spark, pass_words):
     benchmark = spark.createDataFrame([("x", "a b"), ("y", "b c"), ("z", "q r")], "item_id string, text string")
     got = decontamination.benchmark_hits(docs, benchmark, pass_words=pass_words).orderBy("doc_id").collect()
     assert [(r.doc_id, r.n_words, r["items"]) for r in got] == [(0, 3, ["x", "y"])] * 2 + [(1, 1, [])]
+
+
+def test_counters_of_all_tasks_add_up_and_travel_small(spark):
+    counts = np.zeros(2 * counters.CHUNK, np.int64)
+    counts[[0, 5, counters.CHUNK]] = 200, 1, 70_000
+    chunk, parts = counters.chunks(counts)
+    assert [len(p.as_py()) for p in parts] == [counters.CHUNK, 4 * counters.CHUNK]
+    rows = spark.createDataFrame([(c, bytearray(p)) for c, p in zip(chunk.to_pylist(), parts.to_pylist())] * 3, "chunk int, counts binary")
+    assert (counters.total(rows.repartition(3), len(counts)) == 3 * counts).all()
